@@ -329,7 +329,7 @@ def flat_samples(windows: DataFrame, skip_times: int = TRAIN_SKIP_TIMES, seq_len
     return flatten_samples(cut, seq_len, carry=("split",)).select(*FLAT_COLUMNS)
 
 
-def flat_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def flat_sample_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat, labelled, leakage-free samples of both splits (stored once)."""
     windows = window_rows(spark, data_dir)
     fingerprint = store.input_fingerprint(spark, [table_path(data_dir, "vdp_log"), table_path(data_dir, "pcs_log")])
@@ -337,7 +337,7 @@ def flat_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.select(*FLAT_COLUMNS)
 
 
-def sequence_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequence_sample_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed-length sequence samples with one-hot turn signal."""
     cut = fill_zero(leakage_cut(labelled_windows(spark, data_dir), TRAIN_SKIP_TIMES))
     seq = sequence_samples(one_hot_turn_signal(cut), SEQ_LEN, carry=("split",))
