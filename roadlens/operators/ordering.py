@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens import store
+
 
 def _default_chunks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -33,8 +35,12 @@ def running_totals(
     """
     n = chunks or _default_chunks(df)
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_exprs).withColumn(
-        "_chunk", F.spark_partition_id()
+    # Range bounds come from sampling, so the chunk of a row is fixed by
+    # storing the chunked rows once; both reads below then agree.
+    ranged = store.checkpointed(
+        df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_exprs).withColumn(
+            "_chunk", F.spark_partition_id()
+        )
     )
     totals = ranged.groupBy(*group_cols, "_chunk").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
     before_chunk = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

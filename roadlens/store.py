@@ -36,6 +36,8 @@ def shared_folder(spark: SparkSession) -> str:
     conf = spark.sparkContext.getConf()
     folder = conf.get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if folder:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(folder)
         return folder.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -48,6 +50,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    Used where a plan reads the same intermediate twice and both reads must
+    see identical rows (for instance a range partitioning whose bounds come
+    from sampling), and to cut long lineage so that a lost executor does not
+    recompute from the sources.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
