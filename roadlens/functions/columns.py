@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as TIMESTAMP_NTZ."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 # A logger time is a calendar date and a wall-clock time, separated by a space
 # or 'T', with an optional fraction of up to 6 digits and no zone.
@@ -36,7 +39,7 @@ def parse_logger_time(c) -> Column:
 
 def epoch_micros(ts) -> Column:
     """Microseconds from 1970-01-01 of a TIMESTAMP_NTZ, in wall-clock time."""
-    return F.timestamp_diff("MICROSECOND", EPOCH_NTZ, col_or(ts))
+    return F.timestamp_diff("MICROSECOND", epoch_ntz(), col_or(ts))
 
 
 def floor_to_bucket(ts, width_ms: int = 1000) -> Column:
@@ -48,7 +51,7 @@ def floor_to_bucket(ts, width_ms: int = 1000) -> Column:
     width_us = width_ms * 1000
     micros = epoch_micros(ts)
     start = micros - F.pmod(micros, F.lit(width_us))
-    return F.timestamp_add("MICROSECOND", start, EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", start, epoch_ntz())
 
 
 def seconds_between(start, end) -> Column:

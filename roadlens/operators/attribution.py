@@ -228,8 +228,21 @@ def tree_attribution(rows: DataFrame, tree_nodes: DataFrame) -> DataFrame:
     return means.select(F.inline(cells))
 
 
+def importance_table(spark, names: list[str], values: list[float]) -> DataFrame:
+    """A (feature, mean_abs_shap_value) table from parallel name and value lists."""
+    if len(names) != len(values):
+        raise ValueError(f"{len(names)} names but {len(values)} values: each feature needs exactly one importance")
+    return spark.createDataFrame(
+        [(str(n), float(v)) for n, v in zip(names, values)], "feature string, mean_abs_shap_value double"
+    )
+
+
 def rank_importance(importance: DataFrame, value_col: str = "mean_abs_shap_value") -> DataFrame:
-    """Rank features by importance, 1 for the largest, ties by name."""
+    """Rank features by importance, 1 for the largest, ties by name.
+
+    The input has one row per model feature (tens of rows, fixed by the
+    model), so one ordered window over it is cheap.
+    """
     from pyspark.sql import Window
 
     w = Window.orderBy(F.col(value_col).desc(), F.col("feature"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.functions.columns import EPOCH_NTZ
+from roadlens.functions.columns import epoch_ntz
 from roadlens.operators.clean import fill_zero
 from roadlens.operators.features import driving_features
 from roadlens.schema import FLAT_FEATURES, PAYLOAD_SIGNALS, SEQ_LEN
@@ -26,7 +26,12 @@ BATCH_BODY = (
     "features array<array<double>>, axes array<string>, sampling_freq double, "
     "implementation_version string, params string, state string"
 )
-PAYLOAD_ORIGIN = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
+PAYLOAD_ORIGIN_TEXT = "2025-01-01 00:00:00"
+
+
+def payload_origin() -> Column:
+    """The time given to payload rows that carry no usable time of their own."""
+    return F.lit(PAYLOAD_ORIGIN_TEXT).cast("timestamp_ntz")
 # Largest epoch-millisecond value a nanosecond timestamp can hold (year 2262).
 MAX_EPOCH_MS = 9_223_372_036_854.0
 PARSED_COLUMNS = "request_id bigint, route string, example int, axes array<string>, values array<double>, sampling_freq double, error string"
@@ -122,11 +127,11 @@ def payload_time(has_axis: Column, ms: Column, row: Column, freq: Column) -> Col
     origin where it is missing or out of range), else the origin plus
     ``row / freq`` seconds, ``freq`` taken as 1 unless positive."""
     valid_ms = ms.isNotNull() & ~F.isnan(ms) & (F.abs(ms) < MAX_EPOCH_MS)
-    from_axis = F.when(valid_ms, F.timestamp_add("MICROSECOND", F.round(ms * 1000).cast("bigint"), EPOCH_NTZ)).otherwise(
-        PAYLOAD_ORIGIN
+    from_axis = F.when(valid_ms, F.timestamp_add("MICROSECOND", F.round(ms * 1000).cast("bigint"), epoch_ntz())).otherwise(
+        payload_origin()
     )
     f = F.when(freq > 0, freq).otherwise(F.lit(1.0))
-    from_rate = F.timestamp_add("MICROSECOND", F.round(row.cast("double") * F.lit(1e6) / f).cast("bigint"), PAYLOAD_ORIGIN)
+    from_rate = F.timestamp_add("MICROSECOND", F.round(row.cast("double") * F.lit(1e6) / f).cast("bigint"), payload_origin())
     return F.when(has_axis, from_axis).otherwise(from_rate)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.columns import EPOCH_NTZ, epoch_micros, floor_to_bucket, nan_to_null
+from roadlens.functions.columns import epoch_micros, epoch_ntz, floor_to_bucket, nan_to_null
 from roadlens.schema import SIGNALS
 
 FIRST_VALUE_SIGNALS = ("TNS",)
@@ -75,5 +75,5 @@ def fill_gaps(df: DataFrame, key: str = "trip_id", time: str = "timestamp", widt
         F.explode(
             F.sequence(F.col("_chunk_start"), F.least(F.col("_chunk_start") + F.lit(chunk - 1), F.col("_last")))
         ).alias("_bucket"),
-    ).select(key, F.timestamp_add("MICROSECOND", F.col("_bucket") * F.lit(width_us), EPOCH_NTZ).alias(time))
+    ).select(key, F.timestamp_add("MICROSECOND", F.col("_bucket") * F.lit(width_us), epoch_ntz()).alias(time))
     return grid.join(df, [key, time], "left")

@@ -116,15 +116,17 @@ def lay_end_to_end(
     split_col: str = "split",
     window_col: str = "new_trip_id",
     time: str = "timestamp",
-    order=(F.col("label").desc(), F.col("trip_id"), F.col("anchor")),
+    order=None,
 ) -> DataFrame:
     """Number the rows of every split's windows end to end.
 
     Adds ``row`` (position in the window by time) and ``clock_ms``, 1000
-    times the row's position in the split when windows follow ``order``.
+    times the row's position in the split when windows follow ``order``
+    (default: label 1 first, then trip id, then anchor position).
     The offsets are a distributed prefix sum over the small table of
     window lengths; the window rows are never sorted globally.
     """
+    order = order or [F.col("label").desc(), F.col("trip_id"), F.col("anchor")]
     in_window = Window.partitionBy(window_col).orderBy(time)
     numbered = windows.withColumn("row", (F.row_number().over(in_window) - 1).cast("int"))
     lengths = windows.groupBy(split_col, window_col).agg(
