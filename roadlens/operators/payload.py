@@ -18,71 +18,82 @@ from roadlens.operators.clean import fill_zero
 from roadlens.operators.features import driving_features
 from roadlens.schema import FLAT_FEATURES, PAYLOAD_SIGNALS, SEQ_LEN
 
-RUN_BODY = (
-    "features array<double>, axes array<string>, sampling_freq double, "
+# Every body is parsed once against this envelope; ``features`` is kept as
+# its JSON text and parsed a second time with the route's own shape.
+ENVELOPE = (
+    "features string, axes array<string>, sampling_freq double, "
     "implementation_version string, params string, draw_graphs string"
 )
-BATCH_BODY = (
-    "features array<array<double>>, axes array<string>, sampling_freq double, "
-    "implementation_version string, params string, state string"
-)
+RUN_FEATURES = "array<double>"
+BATCH_FEATURES = "array<array<double>>"
+# Largest epoch-millisecond value a nanosecond timestamp can hold (year 2262).
+MAX_EPOCH_MS = 9_223_372_036_854.0
 PAYLOAD_ORIGIN_TEXT = "2025-01-01 00:00:00"
+PARSED_COLUMNS = ["request_id", "route", "example", "axes", "values", "sampling_freq", "error"]
 
 
 def payload_origin() -> Column:
     """The time given to payload rows that carry no usable time of their own."""
     return F.lit(PAYLOAD_ORIGIN_TEXT).cast("timestamp_ntz")
-# Largest epoch-millisecond value a nanosecond timestamp can hold (year 2262).
-MAX_EPOCH_MS = 9_223_372_036_854.0
-PARSED_COLUMNS = "request_id bigint, route string, example int, axes array<string>, values array<double>, sampling_freq double, error string"
 
 
-def _validation_error(route: Column, body: Column) -> Column:
-    """Text of the first problem of a request, NULL when it is valid."""
-    run = F.from_json(body, RUN_BODY)
-    batch = F.from_json(body, BATCH_BODY)
+def spread(requests: DataFrame) -> DataFrame:
+    """Deal the requests over all cores when the input has fewer partitions.
+
+    Parsing and features cost far more per row than a shuffle of the raw
+    text, so a small input (one file, one task) is spread round-robin. A
+    large input already has at least as many partitions as cores and is
+    left as it is.
+    """
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    if requests.rdd.getNumPartitions() < cores:
+        return requests.repartition(cores)
+    return requests
+
+
+def check_requests(requests: DataFrame) -> DataFrame:
+    """One row per request: its examples as lists of numbers, axes, sampling
+    frequency and ``error``, the first problem found (NULL when valid).
+
+    The body is parsed once; the projections after it only read fields of
+    the parsed struct, so the JSON text is not scanned again.
+    """
+    doc = spread(requests).select("request_id", "route", "body", F.from_json("body", ENVELOPE).alias("_doc"))
+    route, body, d = F.col("route"), F.col("body"), F.col("_doc")
     is_run, is_batch = route == "run", route == "batch"
-    p = F.when(is_run, F.struct(run["features"].cast("string").alias("f"), F.size(run["features"]).alias("n"),
-                                run["axes"].alias("axes"), run["sampling_freq"].alias("sf"),
-                                run["implementation_version"].alias("iv"), run["params"].alias("params"),
-                                run["draw_graphs"].alias("dg"))).otherwise(
-        F.struct(batch["features"].cast("string").alias("f"), F.size(batch["features"]).alias("n"),
-                 batch["axes"].alias("axes"), batch["sampling_freq"].alias("sf"),
-                 batch["implementation_version"].alias("iv"), batch["params"].alias("params"),
-                 F.lit("").alias("dg"))
+    examples = F.when(is_run, F.array(F.from_json(d["features"], RUN_FEATURES))).when(
+        is_batch, F.from_json(d["features"], BATCH_FEATURES)
     )
+    parsed = doc.select("request_id", "route", "body", "_doc", examples.alias("_examples"))
+    ex, d = F.col("_examples"), F.col("_doc")
     looks_like_object = F.regexp_like(body, F.lit(r"^\s*\{[\s\S]*\}\s*$"))
-    return (
+    all_missing = d["features"].isNull() & d["axes"].isNull() & d["params"].isNull() & d["implementation_version"].isNull()
+    malformed = ex.isNull() | F.exists(ex, lambda e: e.isNull())
+    error = (
         F.when(~(is_run | is_batch) | route.isNull(), F.lit("unknown route"))
         .when(body.isNull() | ~looks_like_object, F.lit("body is not a JSON object"))
-        .when(p["f"].isNull() & p["axes"].isNull() & p["params"].isNull() & p["iv"].isNull(), F.lit("body is not valid JSON"))
-        .when(p["f"].isNull(), F.lit("missing or malformed features"))
-        .when(p["n"] <= 0, F.lit("empty features"))
-        .when(p["params"].isNull(), F.lit("missing params"))
-        .when(p["sf"].isNull(), F.lit("missing sampling_freq"))
-        .when(p["axes"].isNull(), F.lit("missing axes"))
-        .when(p["iv"].isNull(), F.lit("missing implementation_version"))
-        .when(is_run & p["dg"].isNull(), F.lit("missing draw_graphs"))
+        .when(d.isNull() | all_missing, F.lit("body is not valid JSON"))
+        .when(d["features"].isNull(), F.lit("missing features"))
+        .when(malformed, F.lit("malformed features"))
+        .when((F.size(ex) <= 0) | (is_run & (F.size(ex[0]) <= 0)), F.lit("empty features"))
+        .when(d["params"].isNull(), F.lit("missing params"))
+        .when(d["sampling_freq"].isNull(), F.lit("missing sampling_freq"))
+        .when(d["axes"].isNull(), F.lit("missing axes"))
+        .when(d["implementation_version"].isNull(), F.lit("missing implementation_version"))
+        .when(is_run & d["draw_graphs"].isNull(), F.lit("missing draw_graphs"))
     )
-
-
-def parse_window_requests(requests: DataFrame) -> DataFrame:
-    """One row per example of each valid request, one error row per invalid one."""
-    route, body = F.col("route"), F.col("body")
-    run = F.from_json(body, RUN_BODY)
-    batch = F.from_json(body, BATCH_BODY)
-    checked = requests.select(
+    return parsed.select(
         "request_id",
         "route",
-        _validation_error(route, body).alias("error"),
-        F.when(route == "run", F.array(run["features"])).otherwise(batch["features"]).alias("_examples"),
-        F.when(route == "run", run["axes"]).otherwise(batch["axes"]).alias("axes"),
-        F.when(route == "run", run["sampling_freq"]).otherwise(batch["sampling_freq"]).alias("sampling_freq"),
+        error.alias("error"),
+        ex.alias("examples"),
+        d["axes"].alias("axes"),
+        d["sampling_freq"].alias("sampling_freq"),
     )
-    valid = checked.where(F.col("error").isNull()).select(
-        "request_id", "route", F.posexplode("_examples").alias("example", "values"), "axes", "sampling_freq", "error"
-    )
-    invalid = checked.where(F.col("error").isNotNull()).select(
+
+
+def _error_rows(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("error").isNotNull()).select(
         "request_id",
         F.lit(None).cast("string").alias("route"),
         F.lit(0).alias("example"),
@@ -91,8 +102,16 @@ def parse_window_requests(requests: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("sampling_freq"),
         "error",
     )
-    cols = ["request_id", "route", "example", "axes", "values", "sampling_freq", "error"]
-    return valid.select(*cols).withColumn("example", F.col("example").cast("int")).unionByName(invalid.select(*cols))
+
+
+def parse_window_requests(requests: DataFrame) -> DataFrame:
+    """One row per example of each valid request, one error row per invalid one."""
+    checked = check_requests(requests)
+    valid = checked.where(F.col("error").isNull()).select(
+        "request_id", "route", F.posexplode("examples").alias("example", "values"), "axes", "sampling_freq", "error"
+    )
+    valid = valid.withColumn("example", F.col("example").cast("int")).select(*PARSED_COLUMNS)
+    return valid.unionByName(_error_rows(checked).select(*PARSED_COLUMNS))
 
 
 def _shape_ok() -> Column:
@@ -115,13 +134,6 @@ def decode_payload(examples: DataFrame) -> DataFrame:
     )
 
 
-def _axis_value(name: str, default: Column | None) -> Column:
-    """Value of axis ``name`` in the current row of a wide example, or ``default``."""
-    idx = F.array_position("axes", name)
-    value = F.element_at("values", (F.col("row") * F.size("axes") + idx).cast("int"))
-    return F.when(idx > 0, value).otherwise(default)
-
-
 def payload_time(has_axis: Column, ms: Column, row: Column, freq: Column) -> Column:
     """Row time: the ``timestamp`` axis read as epoch milliseconds (the payload
     origin where it is missing or out of range), else the origin plus
@@ -137,26 +149,29 @@ def payload_time(has_axis: Column, ms: Column, row: Column, freq: Column) -> Col
 
 def example_rows(examples: DataFrame) -> DataFrame:
     """Well-shaped examples as rows: the payload signals (0.0 when the axis
-    is absent), ``label`` and the row time ``ts``."""
+    is absent), ``label`` (0.0 when absent) and the row time ``ts``.
+
+    Rows are built as one array of structs per example and then inlined, so
+    each output row carries only its own values, not its example's list.
+    """
     ok = examples.where(F.col("error").isNull() & _shape_ok())
-    rows = ok.select(
-        "request_id",
-        "example",
-        "axes",
-        "values",
-        "sampling_freq",
-        F.explode(F.sequence(F.lit(0), (F.size("values") / F.size("axes")).cast("int") - 1)).alias("row"),
-    )
+    n = F.size("axes")
     has_ts = F.array_contains("axes", "timestamp")
-    wide = rows.select(
-        "request_id",
-        "example",
-        "row",
-        *[_axis_value(s, F.lit(0.0)).alias(s) for s in PAYLOAD_SIGNALS],
-        _axis_value("label", F.lit(0.0)).alias("label"),
-        payload_time(has_ts, _axis_value("timestamp", F.lit(None).cast("double")), F.col("row"), F.col("sampling_freq")).alias("ts"),
-    )
-    return wide
+
+    def at(i: Column, name: str, default: Column) -> Column:
+        idx = F.array_position("axes", name)
+        return F.when(idx > 0, F.element_at("values", (i * n + idx).cast("int"))).otherwise(default)
+
+    def row(i: Column) -> Column:
+        return F.struct(
+            i.cast("int").alias("row"),
+            *[at(i, s, F.lit(0.0)).alias(s) for s in PAYLOAD_SIGNALS],
+            at(i, "label", F.lit(0.0)).alias("label"),
+            payload_time(has_ts, at(i, "timestamp", F.lit(None).cast("double")), i, F.col("sampling_freq")).alias("ts"),
+        )
+
+    positions = F.sequence(F.lit(0), (F.size("values") / n).cast("int") - 1)
+    return ok.select("request_id", "example", F.inline(F.transform(positions, row)))
 
 
 def conformed_rows(examples: DataFrame) -> DataFrame:
@@ -168,24 +183,43 @@ def payload_timestamps(examples: DataFrame) -> DataFrame:
     return example_rows(examples).select("request_id", "example", "row", "ts")
 
 
-def payload_features(examples: DataFrame, seq_len: int = SEQ_LEN) -> DataFrame:
+RAGGED = "example values do not fill whole rows of the axes"
+
+
+def checked_examples(requests: DataFrame) -> DataFrame:
+    """``check_requests`` with one more rule: every example of a request must
+    hold a positive whole number of rows of its axes."""
+    checked = check_requests(requests)
+    n_axes = F.size("axes")
+    ragged = F.exists("examples", lambda e: (F.size(e) <= 0) | (n_axes <= 0) | (F.pmod(F.size(e), n_axes) != 0))
+    return checked.withColumn("error", F.coalesce(F.col("error"), F.when(ragged, F.lit(RAGGED))))
+
+
+def payload_features(requests: DataFrame, seq_len: int = SEQ_LEN) -> DataFrame:
     """The 14-value flat feature vector per example, or one error row per bad request.
 
-    A request is bad if it failed validation or if any of its examples has a
-    value count that is not a positive multiple of its axis count.
+    Each example is its own series: features over its rows in time order,
+    then nulls as 0, the turn signal truncated to an integer, and the mean
+    of the last ``seq_len`` rows. ``label`` is the largest label value of
+    the example. The window partition of an example is bounded by its
+    posted size, and the final aggregate reuses that partitioning.
     """
     keys = ["request_id", "example"]
-    shape_bad = examples.where(F.col("error").isNull() & ~_shape_ok()).select("request_id").distinct()
-    good_examples = examples.where(F.col("error").isNull()).join(shape_bad, "request_id", "left_anti")
-    rows = example_rows(good_examples)
+    checked = checked_examples(requests)
+    examples = checked.where(F.col("error").isNull()).select(
+        "request_id", F.posexplode("examples").alias("example", "values"), "axes", "sampling_freq", "error"
+    )
+    rows = example_rows(examples.withColumn("example", F.col("example").cast("int")))
     featured = driving_features(rows, keys=keys, time="ts", order=["ts", "row"])
     filled = fill_zero(featured).withColumn("TNS", F.col("TNS").cast("int"))
-    recent = filled.withColumn(
-        "_from_end", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("ts").desc(), F.col("row").desc()))
+    latest = Window.partitionBy(*keys).orderBy(F.col("ts").desc(), F.col("row").desc())
+    recent = filled.withColumns(
+        {"_label": F.max("label").over(Window.partitionBy(*keys)), "_from_end": F.row_number().over(latest)}
     ).where(F.col("_from_end") <= seq_len)
-    label_max = rows.groupBy(*keys).agg(F.max("label").alias("_label"))
-    flat = recent.groupBy(*keys).agg(*[F.avg(F.col(f).cast("double")).alias(f) for f in FLAT_FEATURES])
-    ok = flat.join(label_max, keys, "inner").select(
+    flat = recent.groupBy(*keys).agg(
+        *[F.avg(F.col(f).cast("double")).alias(f) for f in FLAT_FEATURES], F.max("_label").alias("_label")
+    )
+    ok = flat.select(
         "request_id",
         F.col("example").cast("int").alias("example"),
         F.array(*[F.col(f) for f in FLAT_FEATURES]).alias("features"),
@@ -193,9 +227,7 @@ def payload_features(examples: DataFrame, seq_len: int = SEQ_LEN) -> DataFrame:
         F.col("_label").cast("bigint").cast("string").alias("label"),
         F.lit(None).cast("string").alias("error"),
     )
-    invalid = examples.where(F.col("error").isNotNull()).select("request_id", "error")
-    ragged = shape_bad.select("request_id", F.lit("example values do not fill whole rows of the axes").alias("error"))
-    errors = invalid.unionByName(ragged).select(
+    errors = checked.where(F.col("error").isNotNull()).select(
         "request_id",
         F.lit(0).alias("example"),
         F.lit(None).cast("array<double>").alias("features"),

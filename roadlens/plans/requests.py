@@ -41,4 +41,4 @@ def payload_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-value flat feature vector of every example, or one error row per bad request."""
-    return pl.payload_features(parsed_requests(spark, data_dir))
+    return pl.payload_features(read_window_requests(spark, data_dir))

@@ -28,7 +28,7 @@ def write_batch(output_dir: str):
     """The ``foreachBatch`` handler writing one micro-batch's features."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        features = pl.payload_features(pl.parse_window_requests(batch)).select(*FEATURE_COLUMNS)
+        features = pl.payload_features(batch).select(*FEATURE_COLUMNS)
         features.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
 
     return handle

@@ -63,7 +63,7 @@ def test_decode_and_conform(spark):
 
 def test_ragged_example_is_a_request_error(spark):
     df = requests(spark, [("run", body([1.0, 2.0, 3.0], ["SP1", "LC"], draw_graphs=True))])
-    out = pl.payload_features(pl.parse_window_requests(df)).collect()
+    out = pl.payload_features(df).collect()
     assert len(out) == 1 and out[0]["error"] is not None and out[0]["features"] is None
 
 
@@ -88,7 +88,7 @@ def test_feature_vector_width_and_label(spark):
     for i in range(40):
         values += [100.0 + i, 3.0, 1.0 if i == 5 else 0.0]
     df = requests(spark, [("run", body(values, ["SP1", "TNS", "label"], draw_graphs=False)), ("run", run_body(4))])
-    out = {r["request_id"]: r for r in pl.payload_features(pl.parse_window_requests(df)).collect()}
+    out = {r["request_id"]: r for r in pl.payload_features(df).collect()}
     assert out[1]["width"] == 14 and len(out[1]["features"]) == 14 and out[1]["label"] == "1"
     assert out[2]["label"] == "0"
     # SP1 is the 4th flat feature: mean of the last 30 of 40 rows
@@ -107,7 +107,7 @@ def test_stream_equals_batch_and_survives_restart(spark, small_dir, tmp_path):
     q = payloads.start_payload_stream(spark, str(src), out, ckpt)
     q.awaitTermination()
     streamed = payloads.read_stream_output(spark, out)
-    batch = pl.payload_features(pl.parse_window_requests(table))
+    batch = pl.payload_features(table)
     assert first > 0
     cols = ["request_id", "example", "width", "label", F.col("error").isNull().alias("ok")]
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
