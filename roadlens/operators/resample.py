@@ -9,7 +9,9 @@ landing whole on one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.columns import epoch_micros, epoch_ntz, floor_to_bucket, nan_to_null
@@ -18,6 +20,25 @@ from roadlens.schema import SIGNALS
 FIRST_VALUE_SIGNALS = ("TNS",)
 
 
+def first_value_key(time: str, value: Column, width_ms: int) -> Column:
+    """Ordering key of a reading within its bucket for "first non-null value,
+    the lowest on equal times": the microsecond offset in the bucket plus a
+    strictly increasing map of the value into [0, 0.5).
+
+    The key is one double, so ``min_by`` keeps a fixed-width buffer and the
+    resampling runs as a hash aggregate with map-side partial aggregation.
+    Offsets are whole numbers below the bucket width, so readings at
+    different times never tie; readings at the same time are ordered by
+    value, exactly for values that differ by more than about
+    1e-9 * (1 + value^2), which covers the turn-signal codes. NULL values
+    get no key and are never chosen.
+    """
+    micros = epoch_micros(time)
+    offset = F.pmod(micros, F.lit(width_ms * 1000)).cast("double")
+    rank = F.lit(0.25) + F.atan(value) / F.lit(2 * math.pi)
+    return F.when(value.isNotNull(), offset + rank)
+
+
 def resample(
     df: DataFrame,
     key: str = "trip_id",
@@ -31,7 +52,7 @@ def resample(
 
     Signals are averaged over their non-null readings, except ``TNS``, which
     takes the first non-null value in time order (the lowest on equal
-    times). Alarm columns, when present, take their largest value, and
+    times, see :func:`first_value_key`). Alarm columns, when present, take their largest value, and
     ``PCSALM_count`` sums the alarm states (0 when none is known). Empty
     buckets get no row; see :func:`fill_gaps`.
     """
@@ -40,8 +61,7 @@ def resample(
     for s in signals:
         value = nan_to_null(s)
         if s in FIRST_VALUE_SIGNALS:
-            ordered = F.when(value.isNotNull(), F.struct(F.col(time).alias("t"), value.alias("v")))
-            aggs.append(F.min(ordered)["v"].alias(s))
+            aggs.append(F.min_by(value, first_value_key(time, value, width_ms)).alias(s))
         else:
             aggs.append(F.avg(value).alias(s))
     if alarm and alarm in df.columns:
