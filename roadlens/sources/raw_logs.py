@@ -75,3 +75,93 @@ def scan_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     if result.readings is None:
         raise FileNotFoundError(f"no raw log could be read under {data_dir}: {result.skipped}")
     return result.readings
+
+
+# ---------------------------------------------------------------- raw CSV logs
+
+RAW_PATTERN = "*.csv.gz"
+HEADER_MARK = "GPS_TimeStamp"
+
+
+def list_raw_files(spark: SparkSession, base_path: str, sub_dirs: list[str], pattern: str = RAW_PATTERN) -> list[str]:
+    """Raw log files directly inside ``base_path/raw_data/<sub>`` for each listed
+    folder (not recursive), or directly inside ``base_path`` when it has no
+    ``raw_data`` folder. Only file names are listed; no file is opened."""
+    from roadlens import store
+
+    root = f"{base_path.rstrip('/')}/raw_data"
+    folders = [f"{root}/{sub.strip('/')}" for sub in sub_dirs] if store.path_exists(spark, root) else [base_path]
+    found = []
+    for folder in folders:
+        found += store.glob_files(spark, f"{folder.rstrip('/')}/{pattern}")
+    return sorted(found)
+
+
+def read_raw_csv(
+    spark: SparkSession, files: list[str], log_name: str, max_columns: int = 128
+) -> tuple[DataFrame, DataFrame]:
+    """Raw CSV log files bound to the log's schema by column name.
+
+    Files may order their columns differently and hold columns the schema
+    does not name. Every line is read as text cells; each file's header line
+    (the one naming ``GPS_TimeStamp``) gives that file's column positions, and
+    every value is taken from the position its name has in its own file.
+    Files that cannot be decompressed are skipped. Returns the typed readings
+    and a table of the files that yielded no header, i.e. were not read.
+    """
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(max_columns)])
+    cells = (
+        spark.read.schema(schema)
+        .option("header", False)
+        .option("mode", "PERMISSIVE")
+        .option("ignoreCorruptFiles", True)
+        .csv(files)
+        .select(F.input_file_name().alias("_file"), F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("_cells"))
+    )
+    # array_contains is NULL, not false, for a line with empty cells and no match.
+    is_header = F.coalesce(F.array_contains("_cells", HEADER_MARK), F.lit(False))
+    # One header per file: the table is as long as the file list.
+    headers = cells.where(is_header).groupBy("_file").agg(F.first("_cells").alias("_header"))
+    data = cells.where(~is_header).join(headers, "_file", "inner")
+    target = LOG_SCHEMAS[log_name]
+
+    def by_name(name: str, dtype: T.DataType):
+        pos = F.array_position("_header", name).cast("int")
+        text = F.when(pos > 0, F.element_at("_cells", F.greatest(pos, F.lit(1))))
+        if isinstance(dtype, T.StringType):
+            return text
+        return nan_to_null(text.try_cast(dtype)) if isinstance(dtype, T.DoubleType) else text.try_cast(dtype)
+
+    cols = {f.name: by_name(f.name, f.dataType).alias(f.name) for f in target.fields if f.name != "source_file"}
+    typed = data.select(*cols.values(), F.col("_file").alias("source_file"))
+    listed = spark.createDataFrame([(f,) for f in files], "path string").withColumn("_key", _path_key("path"))
+    read = headers.select(_path_key("_file").alias("_key"))
+    missed = listed.join(read, "_key", "left_anti").select("path")
+    return typed, missed
+
+
+def _path_key(c: str):
+    """A path without its scheme and repeated leading slashes, so that the
+    listing's and the reader's spellings of one file compare equal."""
+    return F.regexp_replace(F.col(c), r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "/")
+
+
+def read_raw_logs(
+    spark: SparkSession, base_path: str, vdp_dirs: list[str], pcs_dirs: list[str], max_columns: int = 128
+) -> tuple[DataFrame, DataFrame]:
+    """Both log sets from raw CSV folders as one typed reading table (as
+    :func:`scan_raw_logs` lays it out), with the table of skipped files."""
+    parts, skipped = [], []
+    for log_name, dirs in (("vdp", vdp_dirs), ("pcs", pcs_dirs)):
+        files = list_raw_files(spark, base_path, dirs)
+        if not files:
+            continue
+        typed, missed = read_raw_csv(spark, files, log_name, max_columns)
+        parts.append(typed_readings(typed, log_name))
+        skipped.append(missed.withColumn("log", F.lit(log_name)))
+    if not parts:
+        raise FileNotFoundError(f"no raw log file found under {base_path}")
+    readings, missed = parts[0], skipped[0]
+    for part, miss in zip(parts[1:], skipped[1:]):
+        readings, missed = readings.unionByName(part), missed.unionByName(miss)
+    return readings, missed

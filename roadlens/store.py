@@ -78,6 +78,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def glob_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files matching a glob ``pattern`` (names only, nothing opened)."""
+    fs, hpath = _fs(spark, pattern)
+    statuses = fs.globStatus(hpath)
+    if statuses is None:
+        return []
+    return sorted(str(s.getPath()) for s in statuses if s.isFile())
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of ``path``; empty if it does not exist."""
     fs, hpath = _fs(spark, path)
