@@ -19,6 +19,17 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def canonical(v, digits: int = 6):
+    """Arrays (lists or NumPy arrays, nested) as comparable text; floats rounded."""
+    if v is None or v is pd.NA:
+        return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return "[" + ",".join("null" if canonical(x, digits) is None else str(canonical(x, digits)) for x in v) + "]"
+    if isinstance(v, (float, np.floating)):
+        return None if np.isnan(v) else round(float(v), digits)
+    return v
+
+
 def normalize(df: pd.DataFrame, columns: list[str], digits: int = 6) -> pd.DataFrame:
     out = df[columns].copy()
     for c in columns:
@@ -27,8 +38,10 @@ def normalize(df: pd.DataFrame, columns: list[str], digits: int = 6) -> pd.DataF
             out[c] = pd.to_datetime(s).dt.tz_localize(None).astype("datetime64[us]").astype(str)
         elif pd.api.types.is_float_dtype(s) or pd.api.types.is_integer_dtype(s) or pd.api.types.is_bool_dtype(s):
             out[c] = pd.to_numeric(s, errors="coerce").astype(float).round(digits)
+        elif s.map(lambda v: isinstance(v, (list, tuple, np.ndarray))).any():
+            out[c] = s.map(lambda v: canonical(v, digits))
         else:
-            out[c] = s.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v))
+            out[c] = s.map(lambda v: None if v is None or v is pd.NA or (isinstance(v, float) and np.isnan(v)) else str(v))
     out = out.sort_values(columns, na_position="first", kind="mergesort").reset_index(drop=True)
     return out
 
