@@ -21,6 +21,10 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 def canonical(v, digits: int = 6):
     """Arrays (lists or NumPy arrays, nested) as comparable text; floats rounded."""
+    if isinstance(v, np.ma.core.MaskedConstant):
+        return None
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        v = v.item()
     if v is None or v is pd.NA:
         return None
     if isinstance(v, (list, tuple, np.ndarray)):
