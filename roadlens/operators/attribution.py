@@ -1,7 +1,8 @@
 """Feature attribution of fixed models over a table of rows.
 
 Model parameters (a weight table or a tree ensemble) are small and of fixed
-size; they are size-checked, collected once and shipped with the tasks.
+size; they are size-checked, collected once and shipped with the tasks, as
+are the background means (one value per feature).
 The rows being explained stay distributed: linear attributions are plain
 column expressions, tree attributions run vectorised over Arrow batches.
 
@@ -47,6 +48,12 @@ def _collect_bounded(df: DataFrame, what: str, limit: int = MAX_MODEL_ROWS) -> l
 # ---------------------------------------------------------------- linear
 
 
+def background_means(background: DataFrame, features: list[str]) -> dict[str, float]:
+    """Mean of each feature over the background rows: one aggregate, one row back."""
+    row = background.agg(*[F.avg(F.col(f)).alias(f"_m_{i}") for i, f in enumerate(features)]).first()
+    return {f: (0.0 if row[f"_m_{i}"] is None else float(row[f"_m_{i}"])) for i, f in enumerate(features)}
+
+
 def linear_attribution(rows: DataFrame, background: DataFrame, weights: DataFrame) -> DataFrame:
     """Mean absolute attribution ``coef_f * (x_f - mean_f)`` per (model, feature).
 
@@ -59,14 +66,11 @@ def linear_attribution(rows: DataFrame, background: DataFrame, weights: DataFram
     missing = [f for f in features if f not in rows.columns or f not in background.columns]
     if missing:
         raise ValueError(f"weights name features absent from the rows: {', '.join(missing)}")
-    means = background.agg(*[F.avg(F.col(f)).alias(f"_m_{i}") for i, f in enumerate(features)])
-    joined = rows.select(*features).crossJoin(F.broadcast(means))
-    index = {f: i for i, f in enumerate(features)}
+    means = background_means(background, features)
     aggs = [
-        F.avg(F.abs(F.lit(coef) * (F.col(f) - F.col(f"_m_{index[f]}")))).alias(f"_a_{k}")
-        for k, (_, f, coef) in enumerate(terms)
+        F.avg(F.abs(F.lit(coef) * (F.col(f) - F.lit(means[f])))).alias(f"_a_{k}") for k, (_, f, coef) in enumerate(terms)
     ]
-    result = joined.agg(*aggs)
+    result = rows.select(*features).agg(*aggs)
     cells = F.array(
         *[
             F.struct(F.lit(m).alias("model"), F.lit(f).alias("feature"), F.col(f"_a_{k}").alias("mean_abs_shap_value"))
@@ -80,9 +84,8 @@ def linear_row_attributions(rows: DataFrame, background: DataFrame, weights: Dat
     """Per-row attributions of one linear model, one column per feature."""
     w = _collect_bounded(weights.where(F.col("model") == model).select("feature", "coef").distinct(), "linear weights")
     terms = [(r["feature"], float(r["coef"])) for r in w if r["feature"] != INTERCEPT]
-    means = background.agg(*[F.avg(F.col(f)).alias(f"_m_{f}") for f, _ in terms])
-    joined = rows.crossJoin(F.broadcast(means))
-    return joined.select(*[(F.lit(c) * (F.col(f) - F.col(f"_m_{f}"))).alias(f) for f, c in terms])
+    means = background_means(background, [f for f, _ in terms])
+    return rows.select(*[(F.lit(c) * (F.col(f) - F.lit(means[f]))).alias(f) for f, c in terms])
 
 
 # ---------------------------------------------------------------- trees

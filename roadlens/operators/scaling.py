@@ -1,8 +1,9 @@
 """Z-scoring fitted on the training split only.
 
-Statistics are one aggregate pass over the training rows; the result is one
-row (a fixed, small number of values), so it is broadcast to every task to
-scale all splits without another shuffle.
+Fitting is one aggregate pass over the training rows. Its result is a fixed,
+small number of values (a mean and a deviation per feature), which is read
+back once and applied to every split as literal constants: no join, no
+second pass over the fitted rows.
 """
 
 from __future__ import annotations
@@ -13,8 +14,16 @@ from pyspark.sql import functions as F
 from roadlens.schema import FLAT_FEATURES, SEQUENCE_FEATURES
 
 
-def _safe_std(c):
-    return F.when(F.col(c) == 0, F.lit(1.0)).otherwise(F.col(c))
+def _unit_if_zero(std):
+    """A zero (or undefined) deviation scales by 1, leaving the centred value."""
+    return 1.0 if std is None or std == 0 else float(std)
+
+
+def _stats_table(spark, features, means, stds) -> DataFrame:
+    return spark.createDataFrame(
+        [(str(f), None if m is None else float(m), float(s)) for f, m, s in zip(features, means, stds)],
+        "feature string, mean double, std double",
+    )
 
 
 def standardize(
@@ -26,30 +35,16 @@ def standardize(
     Returns the scaled samples and the statistics, one row per feature.
     """
     train = samples.where(F.col(split_col) == fit_split)
-    stats = train.agg(
+    row = train.agg(
         *[F.avg(f).alias(f"m_{i}") for i, f in enumerate(features)],
         *[F.stddev_pop(f).alias(f"s_{i}") for i, f in enumerate(features)],
+    ).first()
+    means = [row[f"m_{i}"] for i in range(len(features))]
+    stds = [_unit_if_zero(row[f"s_{i}"]) for i in range(len(features))]
+    scaled = samples.withColumns(
+        {f: (F.col(f) - F.lit(means[i]).cast("double")) / F.lit(stds[i]) for i, f in enumerate(features)}
     )
-    stats = stats.select(
-        *[F.col(f"m_{i}") for i in range(len(features))], *[_safe_std(f"s_{i}").alias(f"s_{i}") for i in range(len(features))]
-    )
-    joined = samples.crossJoin(F.broadcast(stats))
-    others = [c for c in samples.columns if c not in features]
-    scaled = joined.select(
-        *others,
-        *[((F.col(f) - F.col(f"m_{i}")) / F.col(f"s_{i}")).alias(f) for i, f in enumerate(features)],
-    )
-    tidy = stats.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(f).alias("feature"), F.col(f"m_{i}").alias("mean"), F.col(f"s_{i}").alias("std"))
-                    for i, f in enumerate(features)
-                ]
-            )
-        )
-    )
-    return scaled, tidy
+    return scaled, _stats_table(samples.sparkSession, features, means, stds)
 
 
 def standardize_sequences(
@@ -59,22 +54,17 @@ def standardize_sequences(
     deviation pooled over all steps of the ``fit_split`` samples, padding
     steps included."""
     steps = samples.where(F.col(split_col) == fit_split).select(F.explode("x").alias("step"))
-    stats = steps.agg(
-        F.array(*[F.avg(F.col("step")[j]) for j in range(width)]).alias("_mean"),
-        F.array(
-            *[
-                F.when(F.stddev_pop(F.col("step")[j]) == 0, F.lit(1.0)).otherwise(F.stddev_pop(F.col("step")[j]))
-                for j in range(width)
-            ]
-        ).alias("_std"),
-    )
-    joined = samples.crossJoin(F.broadcast(stats))
+    row = steps.agg(
+        *[F.avg(F.col("step")[j]).alias(f"m_{j}") for j in range(width)],
+        *[F.stddev_pop(F.col("step")[j]).alias(f"s_{j}") for j in range(width)],
+    ).first()
+    means = [row[f"m_{j}"] for j in range(width)]
+    stds = [_unit_if_zero(row[f"s_{j}"]) for j in range(width)]
+    mean_arr = F.array(*[F.lit(m).cast("double") for m in means])
+    std_arr = F.array(*[F.lit(s) for s in stds])
     scaled_x = F.transform(
-        "x",
-        lambda step: F.transform(step, lambda v, j: (v - F.element_at("_mean", j + 1)) / F.element_at("_std", j + 1)),
-    )
-    scaled = joined.withColumn("x", scaled_x).drop("_mean", "_std")
-    tidy = stats.select(F.posexplode(F.arrays_zip("_mean", "_std")).alias("feature", "s")).select(
-        "feature", F.col("s._mean").alias("mean"), F.col("s._std").alias("std")
+        "x", lambda step: F.transform(step, lambda v, j: (v - F.element_at(mean_arr, j + 1)) / F.element_at(std_arr, j + 1))
     )
-    return scaled, tidy
+    scaled = samples.withColumn("x", scaled_x)
+    names = list(SEQUENCE_FEATURES) if width == len(SEQUENCE_FEATURES) else [str(j) for j in range(width)]
+    return scaled, _stats_table(samples.sparkSession, names, means, stds)
