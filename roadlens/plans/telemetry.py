@@ -235,6 +235,12 @@ def _window_stage(spark: SparkSession, data_dir: str, params: WindowParams, with
     pcs = pcs_base_series(spark, data_dir)
     fingerprint = store.input_fingerprint(spark, [table_path(data_dir, "vdp_log"), table_path(data_dir, "pcs_log")])
     name = "labelled_windows" if with_features else "signal_windows"
+    if not with_features:
+        # The windows do not depend on the features: a stored featured run
+        # already holds every signal-only row.
+        featured = store.stored(spark, "labelled_windows", [fingerprint, params.__dict__])
+        if featured is not None:
+            return featured.drop(*DERIVED_FEATURES)
 
     def build():
         cut = cut_windows(plan_windows(gen, pcs, params, with_features))

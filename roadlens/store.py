@@ -125,6 +125,13 @@ def completed_attempt(spark: SparkSession, stage_path: str) -> str | None:
     return None
 
 
+def stored(spark: SparkSession, name: str, depends_on: list, folder: str | None = None) -> DataFrame | None:
+    """The stored table of a stage if one is complete, else None (nothing is computed)."""
+    root = folder or f"{shared_folder(spark)}/roadlens-stages"
+    done = completed_attempt(spark, f"{root}/{stage_key(name, depends_on)}")
+    return spark.read.parquet(done) if done else None
+
+
 def staged(
     spark: SparkSession,
     name: str,
