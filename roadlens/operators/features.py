@@ -41,9 +41,14 @@ def _row_index(keys, order) -> Column:
 
 
 def relative_time(df: DataFrame, keys=("trip_id",), time: str = "timestamp", order=None) -> DataFrame:
-    """``times``: seconds since the trip's first row."""
+    """``times``: seconds since the trip's first row.
+
+    The first time is taken over the same ordered window as every other
+    feature (a running minimum from the trip's start), so the whole feature
+    set shares one sort.
+    """
     order = order or [time]
-    first = F.min(time).over(Window.partitionBy(*keys))
+    first = F.min(time).over(_spec(keys, order).rowsBetween(Window.unboundedPreceding, 0))
     return df.withColumn("times", seconds_between(first, F.col(time)))
 
 

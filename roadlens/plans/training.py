@@ -159,9 +159,38 @@ def stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 LOADED_COLUMNS = ["new_trip_id", "timestamp", "split", "label", *SIGNALS, *DERIVED_FEATURES]
 
 
+def model_input(windows: DataFrame, skip_times: int = MODEL_INPUT_SKIP_TIMES) -> DataFrame:
+    """Window rows as a model reads them: each window's last ``skip_times + 1``
+    rows cut, nulls as 0, the turn signal as an integer."""
+    cut = fill_zero(leakage_cut(windows, skip_times))
+    return cut.withColumn("TNS", F.col("TNS").cast("int"))
+
+
+def load_split_files(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str | None = None,
+    val_path: str | None = None,
+    skip_times: int = MODEL_INPUT_SKIP_TIMES,
+) -> DataFrame:
+    """Stored window tables, one Parquet path per split (validation and test
+    optional), stacked by column name with a ``split`` column and prepared
+    as :func:`model_input` does. Each path must hold the window columns."""
+    parts = []
+    for split, path in (("train", train_path), ("val", val_path), ("test", test_path)):
+        if path is None:
+            continue
+        table = spark.read.parquet(path)
+        required = [c for c in LOADED_COLUMNS if c != "split"]
+        parts.append(load_stage(table, required, f"{split} windows").withColumn("split", F.lit(split)))
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    return model_input(stacked, skip_times).select(*LOADED_COLUMNS)
+
+
 def load_sample_splits(spark: SparkSession, data_dir: str, skip_times: int = MODEL_INPUT_SKIP_TIMES) -> DataFrame:
     """Stored labelled windows for model input: last ``skip_times + 1`` rows of
     each window cut, nulls as 0, turn signal as an integer; split kept."""
     windows = load_stage(tm.labelled_windows(spark, data_dir), LOADED_COLUMNS, "labelled_windows")
-    cut = fill_zero(leakage_cut(windows, skip_times))
-    return cut.withColumn("TNS", F.col("TNS").cast("int")).select(*LOADED_COLUMNS)
+    return model_input(windows, skip_times).select(*LOADED_COLUMNS)

@@ -78,3 +78,15 @@ def test_stage_reload_names_missing_columns(spark, small_dir):
     table = telemetry.base_series(spark, small_dir).drop("SP1")
     with pytest.raises(ValueError, match="SP1"):
         training.load_stage(table, training.STAGE_REQUIREMENTS["base_series"], "base_series")
+
+
+def test_split_files_load_like_the_stored_stage(spark, small_dir, out_dir):
+    windows = telemetry.labelled_windows(spark, small_dir)
+    for split in ("train", "test"):
+        windows.where(F.col("split") == split).drop("split").write.parquet(f"{out_dir}/{split}")
+    loaded = training.load_split_files(spark, f"{out_dir}/train", test_path=f"{out_dir}/test")
+    expected = training.load_sample_splits(spark, small_dir)
+    assert sorted(loaded.collect()) == sorted(expected.collect())
+    with pytest.raises(ValueError, match="SP1"):
+        windows.drop("SP1").write.parquet(f"{out_dir}/bad")
+        training.load_split_files(spark, f"{out_dir}/bad")
