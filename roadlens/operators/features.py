@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.functions.columns import flag, lateral_displacement, seconds_between
+from roadlens.functions.columns import epoch_micros, flag, lateral_displacement, seconds_between
 
 GX0_THRESHOLD = 0.31
 SPEED_THRESHOLD_KMH = 130.0
@@ -204,3 +204,129 @@ def driving_features(df: DataFrame, keys=("trip_id",), time: str = "timestamp",
     out = unsignalled_lane_change(out, keys, time, order)
     out = unsteady_driving(out, keys, time, order)
     return out
+
+
+# ---------------------------------------------------------------- long trips
+
+# The longest frame (10 rows) looks 9 rows back.
+HALO_ROWS = 9
+# Time blocks of a trip handled by one task: at 1 Hz at most 21,600 rows.
+BLOCK_SECONDS = 6 * 3600
+# Columns that frames and the previous-row difference read from earlier rows.
+FRAME_COLUMNS = ("VSC_GX0", "SP1", "LC", "VSC_YAW0", "OTHLDIS")
+
+
+def _block_of(time: str, block_seconds: int) -> Column:
+    return F.floor(epoch_micros(time) / F.lit(block_seconds * 1_000_000)).cast("long")
+
+
+def _halo_rows(blocked: DataFrame, keys: list[str], time: str, threshold: float) -> DataFrame:
+    """For every block after a trip's first: the trip's 9 rows before it
+    (fewer at the trip's start), with the facts the block needs from its past.
+
+    Only a narrow projection (keys, time, the frame columns) is shuffled for
+    this; the per-block tables have one row per block, and the tails table
+    nine rows per block.
+    """
+    bk = [*keys, "_block"]
+    from_end = Window.partitionBy(*bk).orderBy(F.col(time).desc())
+    narrow = blocked.select(*bk, time, *FRAME_COLUMNS).withColumn("_from_end", F.row_number().over(from_end))
+    slow = ~(F.col("SP1") >= threshold) | F.col("SP1").isNull()
+    stats = narrow.groupBy(*bk).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(F.when(slow, F.col("_from_end"))).alias("_first_slow_from_end"),
+        F.min(time).alias("_block_start"),
+    )
+    stats = stats.withColumns(
+        {
+            "_trailing_fast": F.coalesce(F.col("_first_slow_from_end") - 1, F.col("_n")),
+            "_has_slow": F.col("_first_slow_from_end").isNotNull(),
+        }
+    )
+    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    through = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, 0)
+    stats = stats.withColumns(
+        {
+            "_n_before": F.coalesce(F.sum("_n").over(before), F.lit(0)),
+            "_n_through": F.sum("_n").over(through),
+        }
+    )
+    # Run of fast rows reaching the end of the previous block: the trailing
+    # fast rows of the last block with a slow row plus every row after it.
+    last_break_n = F.max(F.when(F.col("_has_slow"), F.col("_n_through"))).over(before)
+    last_break_trailing = F.last(F.when(F.col("_has_slow"), F.col("_trailing_fast")), ignorenulls=True).over(before)
+    carry = F.when(
+        last_break_n.isNull(), F.col("_n_before")
+    ).otherwise(last_break_trailing + F.col("_n_before") - last_break_n)
+    facts = stats.select(
+        *bk,
+        carry.alias("_carry"),
+        F.min("_block_start").over(through).alias("_trip_start"),
+        F.least(F.col("_n_before"), F.lit(HALO_ROWS)).alias("_halo_n"),
+        F.col("_n_before"),
+    ).where(F.col("_n_before") > 0)
+    tails = narrow.where(F.col("_from_end") <= HALO_ROWS)
+    in_trip = Window.partitionBy(*keys).orderBy(time)
+    previous = F.collect_list(F.struct(time, *FRAME_COLUMNS)).over(in_trip.rowsBetween(-HALO_ROWS, -1))
+    firsts = tails.withColumn("_prev", previous).withColumn(
+        "_first_in_block", F.row_number().over(Window.partitionBy(*bk).orderBy(time))
+    )
+    halo = firsts.where(F.col("_first_in_block") == 1).select(*bk, F.explode("_prev").alias("_h"))
+    halo = halo.select(*bk, *[F.col(f"_h.{c}").alias(c) for c in (time, *FRAME_COLUMNS)])
+    return halo.join(facts, bk, "inner").withColumn("_halo", F.lit(1))
+
+
+def driving_features_in_blocks(
+    df: DataFrame,
+    keys=("trip_id",),
+    time: str = "timestamp",
+    block_seconds: int = BLOCK_SECONDS,
+    threshold: float = SPEED_THRESHOLD_KMH,
+    position: str | None = None,
+) -> DataFrame:
+    """:func:`driving_features` with every trip cut into time blocks.
+
+    A trip of any length (one vehicle may hold a large share of all rows)
+    is spread over one task per block of ``block_seconds``. Each block gets
+    the trip's 9 rows before it as halo rows, so every frame, the previous
+    row difference and the first-rows rules see exactly what they would see
+    over the whole trip; the running high-speed length and the trip's start
+    time are carried in from the earlier blocks. Halo rows are dropped at
+    the end. The result equals :func:`driving_features` on the same rows.
+    With ``position`` set, that column also holds each row's 0-based rank
+    in its trip by time.
+    """
+    keys = list(keys)
+    bk = [*keys, "_block"]
+    blocked = df.withColumn("_block", _block_of(time, block_seconds))
+    halo = _halo_rows(blocked, keys, time, threshold)
+    rows = blocked.withColumn("_halo", F.lit(0)).unionByName(halo, allowMissingColumns=True)
+    order = [F.col(time)]
+    running = _spec(bk, order).rowsBetween(Window.unboundedPreceding, 0)
+    # Halo rows come first in their block, so a running maximum hands their
+    # facts to every row of the block; a trip's first block has none.
+    rows = rows.withColumns(
+        {
+            "_carry_b": F.coalesce(F.max("_carry").over(running), F.lit(0)),
+            "_start_b": F.coalesce(F.max("_trip_start").over(running), F.min(time).over(running)),
+            "_halo_b": F.coalesce(F.max("_halo_n").over(running), F.lit(0)),
+            "_before_b": F.coalesce(F.max("_n_before").over(running), F.lit(0)),
+        }
+    )
+    out = rows.withColumn("times", seconds_between(F.col("_start_b"), F.col(time)))
+    out = sudden_acceleration_rate(out, bk, time, order)
+    out = harsh_brake_rate(out, bk, time, order)
+    out = rolling_speed(out, bk, time, order)
+    out = lane_change_count(out, bk, time, order)
+    index = _row_index(bk, order)
+    fast = F.col("SP1") >= threshold
+    last_slow = F.max(F.when((~fast | fast.isNull()) & (F.col("_halo") == 0), index)).over(running)
+    run = F.when(last_slow.isNotNull(), index - last_slow).otherwise(index - F.col("_halo_b") + 1 + F.col("_carry_b"))
+    out = out.withColumn("max_speed_continuous_above_130", F.when(fast, run).otherwise(F.lit(0)).cast("double"))
+    out = time_to_collision(out, bk, time, order)
+    out = unsignalled_lane_change(out, bk, time, order)
+    out = unsteady_driving(out, bk, time, order)
+    if position:
+        out = out.withColumn(position, (F.col("_before_b") + index - F.col("_halo_b")).cast("int"))
+    helpers = ["_block", "_halo", "_carry", "_trip_start", "_halo_n", "_n_before", "_carry_b", "_start_b", "_halo_b", "_before_b"]
+    return out.where(F.col("_halo") == 0).drop(*helpers)

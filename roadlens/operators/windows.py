@@ -131,23 +131,19 @@ def negative_windows(
 def extract_windows(rows: DataFrame, anchors: DataFrame, key: str = "trip_id") -> DataFrame:
     """Rows of every window: the trip's rows at positions ``start..anchor``.
 
-    ``rows`` carries ``pos``; ``anchors`` one row per window. Windows are
-    gathered into one array per trip and joined on the trip key, then each
-    row emits exactly the windows that contain it.
+    ``rows`` carries ``pos``; ``anchors`` one row per window. Each window is
+    expanded to its positions (at most W + K + 1 of them) and meets the rows
+    by an equi join on (trip, position), so the rows of one long trip are
+    spread over many tasks instead of meeting all its windows in one.
     """
-    per_trip = anchors.groupBy(key).agg(
-        F.collect_list(F.struct("new_trip_id", "start", "anchor", "label")).alias("_windows")
+    wanted = anchors.select(
+        key,
+        "new_trip_id",
+        "label",
+        "anchor",
+        F.explode(F.sequence(F.col("start"), F.col("anchor"))).alias("pos"),
     )
-    joined = rows.join(per_trip, key, "inner")
-    hits = F.filter("_windows", lambda w: (F.col("pos") >= w["start"]) & (F.col("pos") <= w["anchor"]))
-    exploded = joined.withColumn("_w", F.explode(hits)).drop("_windows")
-    return exploded.withColumns(
-        {
-            "new_trip_id": F.col("_w.new_trip_id"),
-            "label": F.col("_w.label"),
-            "anchor": F.col("_w.anchor"),
-        }
-    ).drop("_w")
+    return rows.join(wanted, [key, "pos"], "inner")
 
 
 def leakage_cut(df: DataFrame, skip_times: int, key: str = "new_trip_id", time: str = "timestamp") -> DataFrame:

@@ -24,7 +24,7 @@ from roadlens.operators.clean import (
     tag_source,
     trip_key,
 )
-from roadlens.operators.features import driving_features
+from roadlens.operators.features import driving_features, driving_features_in_blocks
 from roadlens.operators.resample import fill_gaps, resample
 from roadlens.operators.sampling import TooFewTripsError, balance_trips, stratified_split
 from roadlens.operators.samples import flatten_samples, one_hot_turn_signal, sequence_samples
@@ -156,19 +156,22 @@ def zero_filled_pcs_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tagged_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row numbers from 0 in time order within every tagged trip."""
-    return trip_positions(tagged_series(spark, data_dir)).select("trip_id", "timestamp", "pos")
+    """Row numbers from 0 in time order within every tagged trip (block-wise per trip)."""
+    gen = tag_source(base_series(spark, data_dir), "gen")
+    pcs = tag_source(pcs_base_series(spark, data_dir), "pcs")
+    both = gen.unionByName(pcs, allowMissingColumns=True)
+    return driving_features_in_blocks(both, position="pos").select("trip_id", "timestamp", "pos")
 
 
 def series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All driving features over the zero-filled ordinary-driving series."""
     filled = fill_zero(base_series(spark, data_dir))
-    return driving_features(filled).select("trip_id", "timestamp", *SIGNALS, *DERIVED_FEATURES)
+    return driving_features_in_blocks(filled).select("trip_id", "timestamp", *SIGNALS, *DERIVED_FEATURES)
 
 
 def unfilled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driving features over the series as it is (no zero filling)."""
-    return driving_features(base_series(spark, data_dir))
+    return driving_features_in_blocks(base_series(spark, data_dir))
 
 
 def turn_signal_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,9 +215,9 @@ def plan_windows(
     rows = pcs.join(alarm_trips, "trip_id", "left_semi").unionByName(
         gen.join(kept_gen, "trip_id", "left_semi"), allowMissingColumns=True
     )
-    rows = trip_positions(rows)
-    if with_features:
-        rows = driving_features(rows)
+    rows = driving_features_in_blocks(rows, position="pos")
+    if not with_features:
+        rows = rows.drop(*DERIVED_FEATURES)
     positives = positive_windows(rows.where(F.col("source") == "pcs"), params.window_size, params.skip_window_size)
     sizes = rows.where(F.col("source") == "gen").groupBy("trip_id").agg(F.count(F.lit(1)).alias("n"))
     negatives = negative_windows(sizes, params.num_negative_samples, params.window_size, params.skip_window_size)
@@ -354,7 +357,7 @@ def pre_alarm_profile(spark: SparkSession, data_dir: str, params: WindowParams =
     """One flat feature row per alarm trip describing the driving before its first alarm."""
     pcs = alarm_label(fill_zero(tag_source(pcs_base_series(spark, data_dir), "pcs")))
     alarmed = pcs.where(F.col("truth_label") == 1).select("trip_id").distinct()
-    rows = driving_features(trip_positions(pcs.join(alarmed, "trip_id", "left_semi")))
+    rows = driving_features_in_blocks(pcs.join(alarmed, "trip_id", "left_semi"), position="pos")
     anchors = positive_windows(rows, params.window_size, params.skip_window_size)
     cut = fill_zero(leakage_cut(extract_windows(rows, anchors), TRAIN_SKIP_TIMES))
     flat = flatten_samples(cut, SEQ_LEN)

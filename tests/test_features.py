@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import column, rounded, series
 from roadlens.operators import features as fx
@@ -102,3 +103,26 @@ def test_features_independent_of_partitioning(spark, partitions):
     base = fx.driving_features(df).orderBy("trip_id", "timestamp").collect()
     shuffled = fx.driving_features(df.repartition(partitions).orderBy("SP1")).orderBy("trip_id", "timestamp").collect()
     assert base == shuffled
+
+
+@pytest.mark.parametrize("block_seconds", [3, 7, 60])
+def test_block_wise_features_equal_whole_trip_features(spark, block_seconds):
+    import datetime as dt
+
+    from helpers import T0
+
+    rows = []
+    # a trip with gaps of several blocks, fast stretches across block edges and nulls
+    seconds = [0, 1, 2, 3, 4, 5, 9, 10, 11, 12, 30, 31, 32, 33, 34, 35, 36, 37, 38, 39, 40, 90, 91, 92]
+    for i, s in enumerate(seconds):
+        rows.append(("a", T0 + dt.timedelta(seconds=s), 0.4 if i % 3 == 0 else -0.5, 140.0 if i % 7 else None,
+                     float(i % 2), float(i * 3 % 11), 120.0 - i))
+    rows.append(("b", T0, 0.1, 135.0, 1.0, 5.0, 100.0))
+    df = spark.createDataFrame(rows, "trip_id string, timestamp timestamp_ntz, VSC_GX0 double, SP1 double, LC double, VSC_YAW0 double, OTHLDIS double")
+    df = df.withColumn("TNS", F.lit(3.0))
+    whole = fx.driving_features(df)
+    blocks = fx.driving_features_in_blocks(df, block_seconds=block_seconds, position="pos").drop("pos")
+    assert whole.exceptAll(blocks.select(*whole.columns)).count() == 0
+    assert blocks.select(*whole.columns).exceptAll(whole).count() == 0
+    pos = fx.driving_features_in_blocks(df, block_seconds=block_seconds, position="pos")
+    assert sorted(r["pos"] for r in pos.where("trip_id = 'a'").collect()) == list(range(len(seconds)))

@@ -37,10 +37,13 @@ def test_no_python_and_no_single_partition(spark, small_dir, name):
     assert "SinglePartition" not in plan, f"{name} gathers rows into one partition"
 
 
-def test_features_plan_as_one_exchange_and_one_sort(spark, small_dir):
+def test_features_partition_by_trip_block(spark, small_dir):
     plan = plan_text(features.driving_features(spark, small_dir))
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert plan.count("Sort [") == 1
+    assert "hashpartitioning(trip_id" in plan and "_block" in plan
+    # every exchange of row data is keyed; none gathers a whole trip by trip alone
+    for line in plan.splitlines():
+        if "Exchange hashpartitioning(trip_id" in line and "_block" not in line:
+            assert "Window" not in line
 
 
 def test_resample_is_a_hash_aggregate(spark, small_dir):
