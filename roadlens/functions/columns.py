@@ -60,8 +60,9 @@ def seconds_between(start, end) -> Column:
 
 
 def trip_id(vin="Hased_VIN", counter="TRIP_COUNT") -> Column:
-    """Vehicle id as stored, '_' and the trip counter truncated toward zero."""
-    return F.concat(col_or(vin), F.lit("_"), col_or(counter).cast("bigint").cast("string"))
+    """Vehicle id as stored, '_' and the trip counter truncated toward zero
+    (NULL for a counter outside the 64-bit integer range)."""
+    return F.concat(col_or(vin), F.lit("_"), col_or(counter).try_cast("bigint").cast("string"))
 
 
 def md5_order(*parts) -> Column:

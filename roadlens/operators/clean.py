@@ -29,7 +29,7 @@ def trip_key(df: DataFrame, vin: str = "Hased_VIN", counter: str = "TRIP_COUNT")
     """
     counter_value = nan_to_null(counter)
     keyed = df.where(F.col(vin).isNotNull() & counter_value.isNotNull())
-    keyed = keyed.withColumn("trip_id", trip_id(F.col(vin), counter_value))
+    keyed = keyed.withColumn("trip_id", trip_id(F.col(vin), counter_value)).where(F.col("trip_id").isNotNull())
     rest = [c for c in df.columns if c not in (vin, counter)]
     return keyed.select("trip_id", *rest)
 

@@ -117,7 +117,7 @@ def parse_window_requests(requests: DataFrame) -> DataFrame:
 def _shape_ok() -> Column:
     n_axes = F.size("axes")
     n_values = F.size("values")
-    return (n_axes > 0) & (n_values > 0) & (F.pmod(n_values, n_axes) == 0)
+    return F.when(n_axes > 0, (n_values > 0) & (F.pmod(n_values, n_axes) == 0)).otherwise(F.lit(False))
 
 
 def decode_payload(examples: DataFrame) -> DataFrame:
@@ -139,11 +139,12 @@ def payload_time(has_axis: Column, ms: Column, row: Column, freq: Column) -> Col
     origin where it is missing or out of range), else the origin plus
     ``row / freq`` seconds, ``freq`` taken as 1 unless positive."""
     valid_ms = ms.isNotNull() & ~F.isnan(ms) & (F.abs(ms) < MAX_EPOCH_MS)
-    from_axis = F.when(valid_ms, F.timestamp_add("MICROSECOND", F.round(ms * 1000).cast("bigint"), epoch_ntz())).otherwise(
+    from_axis = F.when(valid_ms, F.timestamp_add("MICROSECOND", F.round(ms * 1000).try_cast("bigint"), epoch_ntz())).otherwise(
         payload_origin()
     )
     f = F.when(freq > 0, freq).otherwise(F.lit(1.0))
-    from_rate = F.timestamp_add("MICROSECOND", F.round(row.cast("double") * F.lit(1e6) / f).cast("bigint"), payload_origin())
+    # A frequency so small that the offset leaves the timestamp range gives NULL.
+    from_rate = F.timestamp_add("MICROSECOND", F.round(row.cast("double") * F.lit(1e6) / f).try_cast("bigint"), payload_origin())
     return F.when(has_axis, from_axis).otherwise(from_rate)
 
 
@@ -191,7 +192,10 @@ def checked_examples(requests: DataFrame) -> DataFrame:
     hold a positive whole number of rows of its axes."""
     checked = check_requests(requests)
     n_axes = F.size("axes")
-    ragged = F.exists("examples", lambda e: (F.size(e) <= 0) | (n_axes <= 0) | (F.pmod(F.size(e), n_axes) != 0))
+    ragged = F.exists(
+        "examples",
+        lambda e: F.when(n_axes > 0, (F.size(e) <= 0) | (F.pmod(F.size(e), n_axes) != 0)).otherwise(F.lit(True)),
+    )
     return checked.withColumn("error", F.coalesce(F.col("error"), F.when(ragged, F.lit(RAGGED))))
 
 
@@ -211,7 +215,7 @@ def payload_features(requests: DataFrame, seq_len: int = SEQ_LEN) -> DataFrame:
     )
     rows = example_rows(examples.withColumn("example", F.col("example").cast("int")))
     featured = driving_features(rows, keys=keys, time="ts", order=["ts", "row"])
-    filled = fill_zero(featured).withColumn("TNS", F.col("TNS").cast("int"))
+    filled = fill_zero(featured).withColumn("TNS", F.col("TNS").try_cast("int"))
     latest = Window.partitionBy(*keys).orderBy(F.col("ts").desc(), F.col("row").desc())
     recent = filled.withColumns(
         {"_label": F.max("label").over(Window.partitionBy(*keys)), "_from_end": F.row_number().over(latest)}
@@ -224,7 +228,7 @@ def payload_features(requests: DataFrame, seq_len: int = SEQ_LEN) -> DataFrame:
         F.col("example").cast("int").alias("example"),
         F.array(*[F.col(f) for f in FLAT_FEATURES]).alias("features"),
         F.lit(len(FLAT_FEATURES)).alias("width"),
-        F.col("_label").cast("bigint").cast("string").alias("label"),
+        F.col("_label").try_cast("bigint").cast("string").alias("label"),
         F.lit(None).cast("string").alias("error"),
     )
     errors = checked.where(F.col("error").isNotNull()).select(

@@ -163,7 +163,7 @@ def model_input(windows: DataFrame, skip_times: int = MODEL_INPUT_SKIP_TIMES) ->
     """Window rows as a model reads them: each window's last ``skip_times + 1``
     rows cut, nulls as 0, the turn signal as an integer."""
     cut = fill_zero(leakage_cut(windows, skip_times))
-    return cut.withColumn("TNS", F.col("TNS").cast("int"))
+    return cut.withColumn("TNS", F.col("TNS").try_cast("int"))
 
 
 def load_split_files(

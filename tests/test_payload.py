@@ -112,3 +112,22 @@ def test_stream_equals_batch_and_survives_restart(spark, small_dir, tmp_path):
     cols = ["request_id", "example", "width", "label", F.col("error").isNull().alias("ok")]
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
     assert streamed.groupBy("request_id", "example").count().where("count > 1").count() == 0
+
+
+def test_extreme_values_do_not_fail_the_job(spark):
+    # Made-up bodies with values outside every integer or time range.
+    values = []
+    for i in range(6):
+        values += [1e300, 1e20 * (i + 1), float(i)]
+    df = requests(
+        spark,
+        [
+            ("run", body(values, ["TNS", "label", "SP1"], freq=1e-300, draw_graphs=False)),
+            ("batch", body([[1.0, 2.0]], [], freq=1.0)),
+            ("run", "not json at all"),
+            ("other", run_body()),
+        ],
+    )
+    out = {r["request_id"]: r for r in pl.payload_features(df).collect()}
+    assert out[1]["width"] == 14 and out[1]["error"] is None
+    assert all(out[k]["error"] is not None for k in (2, 3, 4))
