@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.columns import md5_order
-from roadlens.operators.ordering import global_rank
+from roadlens.operators.ordering import default_chunks, global_rank, hash_chunk
 from roadlens.schema import SEED, TEST_SHARE
 
 
@@ -30,7 +30,7 @@ def balance_trips(gen_trips: DataFrame, wanted: int, seed: int = SEED) -> DataFr
             f"ordinary-driving trips are too few to balance: {available} available, {wanted} alarm trips to match"
         )
     hashed = gen_trips.select("trip_id", md5_order(f"{seed}:down:", F.col("trip_id")).alias("_h"))
-    ranked = global_rank(hashed, [], ["_h", "trip_id"], "_rank")
+    ranked = global_rank(hashed, [], ["_h", "trip_id"], "_rank", chunk=hash_chunk("_h", default_chunks(hashed)))
     return ranked.where(F.col("_rank") <= wanted).select("trip_id")
 
 
@@ -55,7 +55,7 @@ def stratified_split(trips: DataFrame, test_share: float = TEST_SHARE, seed: int
     counts = {r["source"]: int(r["n"]) for r in trips.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = test_quotas(counts, test_share)
     hashed = trips.withColumn("_h", md5_order(f"{seed}:split:", F.col("trip_id")))
-    ranked = global_rank(hashed, ["source"], ["_h", "trip_id"], "_rank")
+    ranked = global_rank(hashed, ["source"], ["_h", "trip_id"], "_rank", chunk=hash_chunk("_h", default_chunks(hashed)))
     quota = F.lit(0)
     for source, q in quotas.items():
         quota = F.when(F.col("source") == source, F.lit(q)).otherwise(quota)
@@ -91,10 +91,8 @@ def weighted_resample(samples: DataFrame, draws: int | None = None, seed: int =
     pick = F.pmod(F.xxhash64(F.lit(seed), F.lit("class"), F.col("draw")), F.lit(len(counts))).cast("int")
     d = d.withColumns({"label": F.element_at(labels, pick + 1), "_size": F.element_at(sizes, pick + 1)})
     d = d.withColumn("_index", F.pmod(F.xxhash64(F.lit(seed), F.lit("row"), F.col("draw")), F.col("_size")) + 1)
-    indexed = global_rank(
-        samples.select(F.col("label").cast("int").alias("label"), id_col).withColumn("_h", md5_order(f"{seed}:", F.col(id_col))),
-        ["label"],
-        ["_h", id_col],
-        "_index",
+    keyed = samples.select(F.col("label").cast("int").alias("label"), id_col).withColumn(
+        "_h", md5_order(f"{seed}:", F.col(id_col))
     )
+    indexed = global_rank(keyed, ["label"], ["_h", id_col], "_index", chunk=hash_chunk("_h", default_chunks(keyed)))
     return d.join(indexed, ["label", "_index"], "inner").select("draw", F.col(id_col).alias("new_trip_id"))

@@ -60,6 +60,28 @@ def positive_windows(
     return _anchor_rows(first, "p", 1, window_size, skip)
 
 
+def positive_windows_by_time(
+    rows: DataFrame,
+    window_size: int = WINDOW_SIZE,
+    skip: int = SKIP_WINDOW_SIZE,
+    label_col: str = "truth_label",
+    time: str = "timestamp",
+) -> DataFrame:
+    """:func:`positive_windows` from unpositioned rows (timestamps unique per trip).
+
+    The position of a trip's first alarm is the number of its rows before
+    that alarm's time, so it is two aggregates and a join with a one-row-per
+    -trip table; no ordering of a trip's rows is needed.
+    """
+    firsts = rows.where(F.col(label_col) == 1).groupBy("trip_id").agg(F.min(time).alias("_first"))
+    before = (
+        rows.join(firsts, "trip_id", "inner")
+        .groupBy("trip_id")
+        .agg(F.count_if(F.col(time) < F.col("_first")).cast("int").alias("p"))
+    )
+    return _anchor_rows(before.where(F.col("p") >= window_size), "p", 1, window_size, skip)
+
+
 def _greedy_anchors(trip: str, n: int, window_size: int) -> list[int]:
     """Spaced random anchors of one trip of ``n`` rows.
 

@@ -33,6 +33,7 @@ from roadlens.operators.windows import (
     leakage_cut,
     negative_windows,
     positive_windows,
+    positive_windows_by_time,
     trip_positions,
 )
 from roadlens.schema import (
@@ -212,14 +213,15 @@ def plan_windows(
         raise TooFewTripsError("the alarm-capture log has no trip with an alarm; no positive window can be cut")
     gen_trips = gen.select("trip_id").distinct()
     kept_gen = balance_trips(gen_trips, wanted, params.seed)
-    rows = pcs.join(alarm_trips, "trip_id", "left_semi").unionByName(
-        gen.join(kept_gen, "trip_id", "left_semi"), allowMissingColumns=True
-    )
-    rows = driving_features_in_blocks(rows, position="pos")
+    alarm_rows = pcs.join(alarm_trips, "trip_id", "left_semi")
+    gen_rows = gen.join(kept_gen, "trip_id", "left_semi")
+    rows = driving_features_in_blocks(alarm_rows.unionByName(gen_rows, allowMissingColumns=True), position="pos")
     if not with_features:
         rows = rows.drop(*DERIVED_FEATURES)
-    positives = positive_windows(rows.where(F.col("source") == "pcs"), params.window_size, params.skip_window_size)
-    sizes = rows.where(F.col("source") == "gen").groupBy("trip_id").agg(F.count(F.lit(1)).alias("n"))
+    # Anchors need only counts, so they come from aggregates over the rows
+    # before the features; the featured rows are read once, by the cut.
+    positives = positive_windows_by_time(alarm_rows, params.window_size, params.skip_window_size)
+    sizes = gen_rows.groupBy("trip_id").agg(F.count(F.lit(1)).alias("n"))
     negatives = negative_windows(sizes, params.num_negative_samples, params.window_size, params.skip_window_size)
     trips = alarm_trips.withColumn("source", F.lit("pcs")).unionByName(kept_gen.withColumn("source", F.lit("gen")))
     split = stratified_split(trips, params.test_share, params.seed)
@@ -358,7 +360,7 @@ def pre_alarm_profile(spark: SparkSession, data_dir: str, params: WindowParams =
     pcs = alarm_label(fill_zero(tag_source(pcs_base_series(spark, data_dir), "pcs")))
     alarmed = pcs.where(F.col("truth_label") == 1).select("trip_id").distinct()
     rows = driving_features_in_blocks(pcs.join(alarmed, "trip_id", "left_semi"), position="pos")
-    anchors = positive_windows(rows, params.window_size, params.skip_window_size)
+    anchors = positive_windows_by_time(pcs.join(alarmed, "trip_id", "left_semi"), params.window_size, params.skip_window_size)
     cut = fill_zero(leakage_cut(extract_windows(rows, anchors), TRAIN_SKIP_TIMES))
     flat = flatten_samples(cut, SEQ_LEN)
     return flat.select("new_trip_id", "original_trip_id", *FLAT_FEATURES, "label")
