@@ -24,7 +24,7 @@ from roadlens.operators.clean import (
     tag_source,
     trip_key,
 )
-from roadlens.operators.features import driving_features, driving_features_in_blocks
+from roadlens.operators.features import driving_features_in_blocks
 from roadlens.operators.resample import fill_gaps, resample
 from roadlens.operators.sampling import TooFewTripsError, balance_trips, stratified_split
 from roadlens.operators.samples import flatten_samples, one_hot_turn_signal, sequence_samples
@@ -32,9 +32,7 @@ from roadlens.operators.windows import (
     extract_windows,
     leakage_cut,
     negative_windows,
-    positive_windows,
     positive_windows_by_time,
-    trip_positions,
 )
 from roadlens.schema import (
     ALARM_COLUMNS,
