@@ -21,10 +21,11 @@ class TooFewTripsError(ValueError):
     """Raised when a log set cannot supply the trips a job needs."""
 
 
-def balance_trips(gen_trips: DataFrame, wanted: int, seed: int = SEED) -> DataFrame:
+def balance_trips(gen_trips: DataFrame, wanted: int, seed: int = SEED, available: int | None = None) -> DataFrame:
     """Keep ``wanted`` trips of ``gen_trips``: those with the smallest MD5 of
-    ``{seed}:down:{trip_id}``. Fails when there are fewer trips than wanted."""
-    available = gen_trips.count()
+    ``{seed}:down:{trip_id}``. Fails when there are fewer trips than wanted.
+    ``available``, when the caller already counted the trips, saves a job."""
+    available = gen_trips.count() if available is None else available
     if available < wanted:
         raise TooFewTripsError(
             f"ordinary-driving trips are too few to balance: {available} available, {wanted} alarm trips to match"
@@ -50,9 +51,15 @@ def test_quotas(counts: dict[str, int], test_share: float = TEST_SHARE) -> dict[
     return quota
 
 
-def stratified_split(trips: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Assign each trip of (trip_id, source) to 'train' or 'test', stratified by source."""
-    counts = {r["source"]: int(r["n"]) for r in trips.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
+def stratified_split(
+    trips: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, counts: dict[str, int] | None = None
+) -> DataFrame:
+    """Assign each trip of (trip_id, source) to 'train' or 'test', stratified by source.
+
+    ``counts`` (trips per source), when the caller knows them, saves a job.
+    """
+    if counts is None:
+        counts = {r["source"]: int(r["n"]) for r in trips.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = test_quotas(counts, test_share)
     hashed = trips.withColumn("_h", md5_order(f"{seed}:split:", F.col("trip_id")))
     ranked = global_rank(hashed, ["source"], ["_h", "trip_id"], "_rank", chunk=hash_chunk("_h", default_chunks(hashed)))

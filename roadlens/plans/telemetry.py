@@ -206,11 +206,14 @@ def plan_windows(
     pcs = alarm_label(fill_zero(tag_source(pcs_series, "pcs")))
     gen = fill_zero(tag_source(gen_series, "gen"))
     alarm_trips = pcs.where(F.col("truth_label") == 1).select("trip_id").distinct()
-    wanted = alarm_trips.count()
+    gen_trips = gen.select("trip_id").distinct()
+    # Both trip counts in one job.
+    tagged = alarm_trips.select(F.lit("pcs").alias("source")).unionByName(gen_trips.select(F.lit("gen").alias("source")))
+    counts = {r["source"]: int(r["n"]) for r in tagged.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
+    wanted = counts.get("pcs", 0)
     if wanted == 0:
         raise TooFewTripsError("the alarm-capture log has no trip with an alarm; no positive window can be cut")
-    gen_trips = gen.select("trip_id").distinct()
-    kept_gen = balance_trips(gen_trips, wanted, params.seed)
+    kept_gen = balance_trips(gen_trips, wanted, params.seed, available=counts.get("gen", 0))
     alarm_rows = pcs.join(alarm_trips, "trip_id", "left_semi")
     gen_rows = gen.join(kept_gen, "trip_id", "left_semi")
     rows = driving_features_in_blocks(alarm_rows.unionByName(gen_rows, allowMissingColumns=True), position="pos")
@@ -222,7 +225,7 @@ def plan_windows(
     sizes = gen_rows.groupBy("trip_id").agg(F.count(F.lit(1)).alias("n"))
     negatives = negative_windows(sizes, params.num_negative_samples, params.window_size, params.skip_window_size)
     trips = alarm_trips.withColumn("source", F.lit("pcs")).unionByName(kept_gen.withColumn("source", F.lit("gen")))
-    split = stratified_split(trips, params.test_share, params.seed)
+    split = stratified_split(trips, params.test_share, params.seed, counts={"pcs": wanted, "gen": wanted})
     return WindowPlan(rows, alarm_trips, kept_gen, positives, negatives, split)
 
 

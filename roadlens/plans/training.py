@@ -27,11 +27,6 @@ TIMESERIES_COLUMNS = ["split", "new_trip_id", "row", "timestamp", *SIGNALS, "lab
 TIMESERIES_FILE_COLUMNS = ["timestamp", *SIGNALS, "label"]
 
 
-def _require_samples(flat: DataFrame) -> None:
-    if flat.limit(1).count() == 0:
-        raise ValueError("the labelled windows produced no sample; nothing to write")
-
-
 def flat_training_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flagship job: both raw logs to flat, labelled training and test samples.
 
@@ -40,9 +35,11 @@ def flat_training_set(spark: SparkSession, data_dir: str, output_dir: str | None
     by default), and returns the samples with their ids and splits.
     """
     flat = tm.flat_sample_table(spark, data_dir)
-    _require_samples(flat)
+    sizes = files.split_line_sizes(flat, FLAT_FILE_COLUMNS)
+    if sum(rows for rows, _ in sizes.values()) == 0:
+        raise ValueError("the labelled windows produced no sample; nothing to write")
     out = output_dir or store.fresh_output_folder(spark, "flat_training_set")
-    files.write_split_parts(flat, out, FLAT_FILE_COLUMNS)
+    files.write_split_parts(flat, out, FLAT_FILE_COLUMNS, sizes=sizes)
     files.write_manifest(files.run_manifest(flat), out)
     return flat
 

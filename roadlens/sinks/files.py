@@ -44,15 +44,22 @@ def part_rows_for(bytes_per_row: float, max_bytes: int = MAX_PART_BYTES, max_row
     return max(1, min(max_rows, int(math.floor(max_bytes / bytes_per_row * SIZE_SAFETY))))
 
 
-def write_sized_csv(df: DataFrame, folder: str, order_by: list[str] | None = None) -> dict:
+def write_sized_csv(
+    df: DataFrame,
+    folder: str,
+    order_by: list[str] | None = None,
+    rows: int | None = None,
+    bytes_per_row: float | None = None,
+) -> dict:
     """Append ``df`` to ``folder`` as CSV parts with a header, each holding at
     most the sized row count; existing parts in ``folder`` are kept.
 
     Rows are dealt round-robin into ``ceil(rows / part_rows)`` partitions,
     so every part is within one row of the others and under the cap.
+    ``rows`` and ``bytes_per_row``, when already known, save their jobs.
     """
-    rows = df.count()
-    part_rows = part_rows_for(csv_line_bytes(df, order_by))
+    rows = df.count() if rows is None else rows
+    part_rows = part_rows_for(csv_line_bytes(df, order_by) if bytes_per_row is None else bytes_per_row)
     parts = max(1, math.ceil(rows / part_rows))
     out = df.repartition(parts) if rows else df.coalesce(1)
     (
@@ -64,12 +71,41 @@ def write_sized_csv(df: DataFrame, folder: str, order_by: list[str] | None = Non
     return {"rows": rows, "part_rows": part_rows, "parts": parts}
 
 
-def write_split_parts(samples: DataFrame, output_dir: str, columns: list[str], split_col: str = "split") -> list[dict]:
+def split_line_sizes(samples: DataFrame, columns: list[str], split_col: str = "split") -> dict[str, tuple[int, float]]:
+    """Per split, in one job: its row count and the estimated bytes per CSV
+    row (header plus up to 100 rows, first by ``columns[0]``, over the rows
+    sampled)."""
+    header = len((",".join(columns) + "\n").encode("utf-8"))
+    first = Window.partitionBy(split_col).orderBy(F.col(columns[0]))
+    line = F.octet_length(F.to_csv(F.struct(*[F.col(c) for c in columns]))) + F.lit(1)
+    ranked = samples.select(split_col, line.alias("_bytes"), F.row_number().over(first).alias("_rn"))
+    stats = ranked.groupBy(split_col).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("_rn") <= SIZE_SAMPLE_ROWS).alias("sampled"),
+        F.sum(F.when(F.col("_rn") <= SIZE_SAMPLE_ROWS, F.col("_bytes"))).alias("bytes"),
+    )
+    out = {}
+    for r in stats.collect():
+        sampled = int(r["sampled"])
+        per_row = (header + int(r["bytes"] or 0)) / sampled if sampled else 1.0
+        out[r[split_col]] = (int(r["rows"]), per_row if per_row > 0 else 1.0)
+    return out
+
+
+def write_split_parts(
+    samples: DataFrame,
+    output_dir: str,
+    columns: list[str],
+    split_col: str = "split",
+    sizes: dict[str, tuple[int, float]] | None = None,
+) -> list[dict]:
     """Write each split of ``samples`` to its folder (train to training/, test to testing/)."""
+    sizes = split_line_sizes(samples, columns, split_col) if sizes is None else sizes
     report = []
     for split, folder in SPLIT_FOLDERS.items():
         part = samples.where(F.col(split_col) == split).select(*columns)
-        info = write_sized_csv(part, f"{output_dir}/{folder}", order_by=[columns[0]])
+        rows, per_row = sizes.get(split, (0, 1.0))
+        info = write_sized_csv(part, f"{output_dir}/{folder}", rows=rows, bytes_per_row=per_row)
         report.append({"split": split, **info})
     return report
 
