@@ -90,3 +90,23 @@ def test_split_files_load_like_the_stored_stage(spark, small_dir, out_dir):
     with pytest.raises(ValueError, match="SP1"):
         windows.drop("SP1").write.parquet(f"{out_dir}/bad")
         training.load_split_files(spark, f"{out_dir}/bad")
+
+
+def test_stored_stage_is_reused_not_recomputed(spark, small_dir, tmp_path):
+    from roadlens import store
+
+    built = []
+
+    def build():
+        built.append(1)
+        return spark.range(5)
+
+    folder = str(tmp_path / "stages")
+    first = store.staged(spark, "demo", ["inputs-v1"], build, folder=folder)
+    again = store.staged(spark, "demo", ["inputs-v1"], build, folder=folder)
+    changed = store.staged(spark, "demo", ["inputs-v2"], build, folder=folder)
+    assert first.count() == again.count() == changed.count() == 5
+    assert len(built) == 2
+    counts = {r["stage"]: r["rows"] for r in training.stage_tables(spark, small_dir).collect()}
+    assert counts == {r["stage"]: r["rows"] for r in training.stage_tables(spark, small_dir).collect()}
+    assert counts["labelled_windows"] == telemetry.labelled_windows(spark, small_dir).count()
