@@ -91,25 +91,47 @@ def linear_row_attributions(rows: DataFrame, background: DataFrame, weights: Dat
 # ---------------------------------------------------------------- trees
 
 
+def _missing(v) -> bool:
+    return v is None or (isinstance(v, float) and np.isnan(v))
+
+
 def _leaf_paths(nodes: pd.DataFrame) -> list[dict]:
-    """Every leaf of every tree with its path conditions, from a node table."""
+    """Every leaf of every tree with its path conditions, from a node table.
+
+    A node splits only when it names a feature and a threshold, has a
+    positive cover and two children that exist in its tree and are not on
+    its own path; any other node is a leaf, worth its value (0 when it has
+    none). So a damaged table still gives a well-defined model, and nothing
+    below a damaged node is reached.
+    """
     leaves = []
     for tree, t in nodes.groupby("tree"):
         by_id = {int(r.node): r for r in t.itertuples(index=False)}
-        stack = [(0, [])]
-        root_cover = float(by_id[0].cover)
+        if 0 not in by_id:
+            continue
+        stack = [(0, [], frozenset([0]))]
         while stack:
-            node_id, path = stack.pop()
+            node_id, path, seen = stack.pop()
             node = by_id[node_id]
-            if node.feature is None or (isinstance(node.feature, float) and np.isnan(node.feature)):
-                leaves.append(
-                    {"tree": int(tree), "value": float(node.value), "cover": float(node.cover), "root_cover": root_cover, "path": path}
-                )
-                continue
-            left, right = int(node.left), int(node.right)
+            left = None if _missing(node.left) else int(node.left)
+            right = None if _missing(node.right) else int(node.right)
             cover = float(node.cover)
-            stack.append((left, path + [(node.feature, float(node.threshold), True, float(by_id[left].cover) / cover)]))
-            stack.append((right, path + [(node.feature, float(node.threshold), False, float(by_id[right].cover) / cover)]))
+            splits = (
+                not _missing(node.feature)
+                and not _missing(node.threshold)
+                and cover > 0
+                and left in by_id
+                and right in by_id
+                and left not in seen
+                and right not in seen
+            )
+            if not splits:
+                value = 0.0 if _missing(node.value) else float(node.value)
+                leaves.append({"tree": int(tree), "value": value, "path": path})
+                continue
+            threshold = float(node.threshold)
+            stack.append((left, path + [(node.feature, threshold, True, float(by_id[left].cover) / cover)], seen | {left}))
+            stack.append((right, path + [(node.feature, threshold, False, float(by_id[right].cover) / cover)], seen | {right}))
     return leaves
 
 
@@ -169,8 +191,10 @@ def tree_shap_batch(x: np.ndarray, compiled: list[tuple], n_features: int) -> np
 
 
 def expected_value(leaves: list[dict]) -> float:
-    """Sum over trees of the cover-weighted mean leaf value."""
-    return float(sum(leaf["value"] * leaf["cover"] / leaf["root_cover"] for leaf in leaves))
+    """Sum over trees of the cover-weighted mean leaf value: each leaf weighted
+    by the product of the cover shares along its path (its cover over the
+    root's cover when every split's children add up to it)."""
+    return float(sum(leaf["value"] * float(np.prod([step[3] for step in leaf["path"]])) for leaf in leaves))
 
 
 def tree_predict_batch(x: np.ndarray, leaves: list[dict], features: list[str]) -> np.ndarray:

@@ -121,3 +121,34 @@ def test_importance_table_needs_one_value_per_name(spark):
     with pytest.raises(ValueError, match="2 names but 1 values"):
         at.importance_table(spark, ["a", "b"], [1.0])
     assert at.importance_table(spark, ["a"], [0.5]).count() == 1
+
+
+def test_damaged_trees_read_as_leaves(spark):
+    # Made-up node table with damage: a split without its right child, a leaf
+    # without a value, a child pointing back to the root and a split without threshold.
+    rows = [
+        (0, 0, "SP1", 50.0, 1, 2, None, 100.0),
+        (0, 1, "OTHLDIS", 10.0, 3, 9, None, 60.0),
+        (0, 2, None, None, None, None, None, 40.0),
+        (0, 3, None, None, None, None, 2.0, 30.0),
+        (1, 0, "SP1", 20.0, 1, 0, None, 100.0),
+        (1, 1, None, None, None, None, 5.0, 50.0),
+        (2, 0, "TNS", None, 1, 2, None, 100.0),
+        (2, 1, None, None, None, None, 7.0, 50.0),
+        (2, 2, None, None, None, None, 9.0, 50.0),
+        (3, 0, "SP1", 30.0, 1, 2, None, 100.0),
+        (3, 1, None, None, None, None, 1.0, 25.0),
+        (3, 2, None, None, None, None, -1.0, 75.0),
+    ]
+    nodes = spark.createDataFrame(rows, NODE_SCHEMA)
+    df = spark.createDataFrame([(10.0, 5.0, 3.0), (60.0, 20.0, 1.0)], "SP1 double, OTHLDIS double, TNS double")
+    per_row, order = at.tree_row_attributions(df, nodes)
+    got = per_row.collect()
+    # tree 0: SP1 < 50 goes to node 1, a split missing a child, so a leaf worth 0
+    # tree 1: the right child is the root itself, so the root is a leaf worth 0
+    # tree 2: no threshold, so a leaf worth 0; tree 3 is intact
+    assert [r["score"] for r in got] == [1.0, -1.0]
+    assert got[0]["base"] == pytest.approx(0.25 * 1.0 + 0.75 * -1.0)
+    for r in got:
+        assert sum(r["phi"]) == pytest.approx(r["score"] - r["base"])
+    assert set(order) == {"OTHLDIS", "SP1", "TNS"}
