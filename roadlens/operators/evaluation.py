@@ -10,10 +10,12 @@ instead of sorted in one.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.operators.ordering import running_totals
+from roadlens.operators.ordering import default_chunks, running_totals, value_chunk
 
 GROUP = ("model", "fold", "split")
 
@@ -131,12 +133,22 @@ def score_counts(predictions: DataFrame, group=GROUP) -> DataFrame:
     )
 
 
+def score_chunk(counts: DataFrame) -> Column | None:
+    """Chunks of equal score width over the observed score range, in
+    descending score order: deterministic, so running totals need no
+    sampled range partitioning and no stored copy. None without scores."""
+    bounds = counts.agg(F.min("score").alias("lo"), F.max("score").alias("hi")).first()
+    if bounds["lo"] is None or not math.isfinite(bounds["lo"]) or not math.isfinite(bounds["hi"]):
+        return None
+    return value_chunk("score", float(bounds["lo"]), float(bounds["hi"]), default_chunks(counts), descending=True)
+
+
 def cumulative_counts(predictions: DataFrame, group=GROUP) -> DataFrame:
     """Per (group, distinct score), descending: counts at the score, counts
     strictly above it (``before_pos``, ``before_neg``), and ``idx``, the
     0-based rank of the score within its group."""
     counts = score_counts(predictions, group).withColumn("one", F.lit(1).cast("long"))
-    rt = running_totals(counts, list(group), [F.col("score").desc()], ["pos", "neg", "one"])
+    rt = running_totals(counts, list(group), [F.col("score").desc()], ["pos", "neg", "one"], chunk=score_chunk(counts))
     return rt.withColumns(
         {
             "tp": F.col("before_pos") + F.col("pos"),
@@ -184,7 +196,7 @@ def roc_curve(predictions: DataFrame, group=GROUP) -> DataFrame:
         | (F.col("_next_neg") != F.col("neg"))
     )
     kept = linked.where(keep).withColumn("one", F.lit(1).cast("long"))
-    numbered = running_totals(kept, list(group), [F.col("score").desc()], ["one"])
+    numbered = running_totals(kept, list(group), [F.col("score").desc()], ["one"], chunk=score_chunk(kept))
     points = numbered.select(
         *group,
         (F.col("before_one") + 1).cast("int").alias("point"),
