@@ -175,8 +175,24 @@ def example_rows(examples: DataFrame) -> DataFrame:
     return ok.select("request_id", "example", F.inline(F.transform(positions, row)))
 
 
-def conformed_rows(examples: DataFrame) -> DataFrame:
-    """One row per (request_id, example, row) with the twelve payload signals."""
+def missing_signals(examples: DataFrame) -> list[str]:
+    """Names of the payload signals that some well-shaped example lacks as an
+    axis (at most the twelve names, gathered in one aggregate)."""
+    ok = examples.where(F.col("error").isNull() & _shape_ok())
+    gaps = ok.select(F.explode(F.array_except(F.array(*[F.lit(s) for s in PAYLOAD_SIGNALS]), F.col("axes"))).alias("axis"))
+    return sorted(r["axis"] for r in gaps.distinct().collect())
+
+
+def conformed_rows(examples: DataFrame, strict: bool = False) -> DataFrame:
+    """One row per (request_id, example, row) with the twelve payload signals.
+
+    Lenient (default): an absent axis gives 0.0. Strict: fails, naming every
+    signal some example lacks.
+    """
+    if strict:
+        missing = missing_signals(examples)
+        if missing:
+            raise ValueError(f"posted examples lack required signals: {', '.join(missing)}")
     return example_rows(examples).select("request_id", "example", "row", *PAYLOAD_SIGNALS)
 
 

@@ -28,9 +28,10 @@ def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.decode_payload(parsed_requests(spark, data_dir))
 
 
-def conform_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded rows carrying the twelve feature signals, absent axes as 0.0."""
-    rows = pl.conformed_rows(parsed_requests(spark, data_dir))
+def conform_signals(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Decoded rows carrying the twelve feature signals, absent axes as 0.0
+    (or, with ``strict``, a failure naming the absent ones)."""
+    rows = pl.conformed_rows(parsed_requests(spark, data_dir), strict=strict)
     return rows.select("request_id", "example", "row", *PAYLOAD_SIGNALS)
 
 

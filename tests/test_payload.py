@@ -131,3 +131,11 @@ def test_extreme_values_do_not_fail_the_job(spark):
     out = {r["request_id"]: r for r in pl.payload_features(df).collect()}
     assert out[1]["width"] == 14 and out[1]["error"] is None
     assert all(out[k]["error"] is not None for k in (2, 3, 4))
+
+
+def test_strict_conform_names_missing_signals(spark):
+    df = requests(spark, [("run", run_body(2, axes=("SP1", "VSC_YAW0")))])
+    parsed = pl.parse_window_requests(df)
+    with pytest.raises(ValueError, match="B_P.*LC.*OTHLDIS"):
+        pl.conformed_rows(parsed, strict=True)
+    assert pl.conformed_rows(parsed).count() == 2
