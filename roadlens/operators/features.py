@@ -6,9 +6,11 @@ exchange and a single sort for the whole set. Frames count rows, not
 seconds: a missing second is simply skipped, as in the training data.
 Every frame is partitioned by trip, so no frame reaches into another trip.
 
-The per-trip partition of the 1 Hz series is bounded by the trip's duration
-in seconds (about 1.2 million rows for a two-week trip), whatever the raw
-data volume, and Spark's window operator spills such a partition to disk.
+:func:`driving_features` partitions by the given keys alone and suits
+bounded groups such as one posted example. For trips,
+:func:`driving_features_in_blocks` partitions by (trip, time block) and
+hands each block the trip's preceding rows, so no task holds more than one
+block, however long a trip is.
 """
 
 from __future__ import annotations

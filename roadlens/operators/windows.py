@@ -2,10 +2,10 @@
 
 A window is the run of a trip's rows ending at an anchor position ``p``:
 rows ``max(0, p - W - K)`` to ``p``. Windows are described by one small row
-each (trip, start, anchor, label); the rows themselves are attached by a
-join on the trip key only, against one array of windows per trip, so the
-large, trip-partitioned series is not shuffled again and no row is paired
-with windows it does not belong to.
+each (trip, start, anchor, label) and expanded to their at most W + K + 1
+positions; the rows are attached by an equi join on (trip, position), so
+no row is paired with windows it does not belong to and the rows of one
+long trip spread over many tasks.
 """
 
 from __future__ import annotations
