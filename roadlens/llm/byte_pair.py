@@ -8,7 +8,7 @@ and a merge updates three leaves, so a word of n bytes takes O(n log n)
 steps, however long it is. Short words advance side by side as rows of one
 array of trees; a long word has a tree to itself.
 
-Words repeat, so each task keeps the ids of up to :data:`CACHED_PIECES` pieces
+Words repeat, so each Python worker keeps the ids of up to :data:`CACHED_PIECES` pieces
 of text and forgets those not seen lately.
 
 Defined results: null and empty texts have no ids, and no ids decode to the
@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.llm.common import read_columns, text_blocks
+from roadlens.llm.common import read_columns, slices, text_blocks
 
-CACHED_PIECES = 500_000
+CACHED_PIECES = 400_000
 LONGEST_CACHED = 64
 BLOCK_BYTES = 4 << 20
+IDS_AT_ONCE = 1 << 18
 TREE_CELLS = 1 << 15
 WIDEST_SHARED = 6
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -83,11 +85,6 @@ class Vocabulary:
         self.pairs = np.array([*sorted(self.ranks), _NONE])
         self.pair_ranks = np.array([*map(self.ranks.get, self.pairs[:-1].tolist()), -1])
 
-    @classmethod
-    def read(cls, path: str) -> Vocabulary:
-        with open(path, encoding="utf-8") as f:
-            return cls(f.read())
-
     def merge(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, as little-endian unsigned 32-bit integers."""
         out = [b""] * len(words)
@@ -234,30 +231,25 @@ class TextEncoder:
         return [b"".join(x) for x in out]
 
     def _sections(self, sections: list[str]) -> list[bytes]:
-        get = self.spaced.get
-        firsts, rests, missing = [], [], {}
+        firsts, rests, missing = [], [], set()
         for text in sections:
             if any(space in text for space in _UNUSUAL_SPACE):
                 first, *pieces = _space_before_word.split(text)
             else:
                 first, *pieces = text.replace("\n", " \n").split(" ")
-            ids = list(map(get, pieces))
-            if None in ids:
-                for i, known in enumerate(ids):
-                    if known is None:
-                        missing.setdefault(pieces[i], []).append((ids, i))
             firsts.append(first)
-            rests.append(ids)
+            rests.append(pieces)
+            missing |= set(pieces).difference(self.spaced)
         new = [p for p in missing if p not in self.older]
         found = self._pieces([p if p[:1] == "\n" else f" {p}" for p in new] + firsts)
-        fresh = dict(zip(new, found))
-        for piece, places in missing.items():
-            made = fresh[piece] if piece in fresh else self.older[piece]
-            for ids, i in places:
-                ids[i] = made
-            if len(piece) <= LONGEST_CACHED:
-                self.spaced[piece] = made
-        return [first + b"".join(ids) for first, ids in zip(found[len(new) :], rests)]
+        self.spaced.update((p, self.older[p]) for p in missing.difference(new))
+        self.spaced.update(zip(new, found))
+        known = self.spaced.__getitem__
+        out = [first + b"".join(map(known, pieces)) for first, pieces in zip(found[len(new) :], rests)]
+        for p in new:
+            if len(p) > LONGEST_CACHED:
+                del self.spaced[p]
+        return out
 
     def _pieces(self, pieces: list[str]) -> list[bytes]:
         words = [_word.findall(p) for p in pieces]
@@ -266,6 +258,18 @@ class TextEncoder:
         return [b"".join(map(ids.__getitem__, x)) for x in words]
 
 
+def _definition(vocabulary: str) -> str:
+    with open(vocabulary, encoding="utf-8") as f:
+        return f.read()
+
+
+@lru_cache(maxsize=1)
+def _text_encoder(definition: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker, so that words stay known between them."""
+    vocabulary = Vocabulary(definition)
+    return TextEncoder(vocabulary.merge, vocabulary.added)
+
+
 def id_lists(ids: list[bytes]) -> pa.Array:
     ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<u4").astype(np.int32)))
@@ -273,12 +277,12 @@ def id_lists(ids: list[bytes]) -> pa.Array:
 
 def encode(documents: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``documents`` with a column ``ids`` in place of ``text``: the text's token ids."""
-    shared = documents.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary))
+    shared = documents.sparkSession.sparkContext.broadcast(_definition(vocabulary))
     rest = [c for c in documents.columns if c not in (text, ids)]
     rows = documents.select(*[F.col(f"`{c}`") for c in rest], F.col(text).cast("string").alias(ids))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(shared.value.merge, shared.value.added)
+        encoder = _text_encoder(shared.value)
         for batch in batches:
             for block in text_blocks(batch, ids, BLOCK_BYTES):
                 coded = id_lists(encoder.encode(block.column(ids).to_pylist()))
@@ -289,19 +293,16 @@ def encode(documents: DataFrame, vocabulary: str, text: str = "text", ids: str =
 
 def decode(coded: DataFrame, vocabulary: str, ids: str = "token_ids", text: str = "text") -> DataFrame:
     """``coded`` with a further column ``text``: the text that its token ids stand for."""
-    shared = coded.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary).tokens)
+    shared = coded.sparkSession.sparkContext.broadcast(Vocabulary(_definition(vocabulary)).tokens)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = dict(enumerate(shared.value))
         for batch in batches:
-            column = batch.column(ids)
-            flat, ends = column.flatten().to_numpy(zero_copy_only=False).tolist(), [0]
-            for n in column.value_lengths().fill_null(0).to_pylist():
-                ends.append(ends[-1] + n)
-            texts = [
-                b"".join([tokens.get(i, b"") for i in flat[a:b]]).decode(errors="replace") for a, b in zip(ends, ends[1:])
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text])
+            sizes = batch.column(ids).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            for block in slices(batch, sizes, IDS_AT_ONCE):
+                lists = block.column(ids).to_pylist()
+                texts = [b"".join([tokens.get(i, b"") for i in x or ()]).decode(errors="replace") for x in lists]
+                yield pa.RecordBatch.from_arrays([*block.columns, pa.array(texts, pa.string())], [*batch.schema.names, text])
 
     return coded.mapInArrow(task, T.StructType([*coded.schema.fields, T.StructField(text, T.StringType())]))
 

@@ -50,18 +50,22 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def text_blocks(batch: pa.RecordBatch, column: str, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """``batch`` in slices whose texts hold at most ``block_bytes``, or one row."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    ends = np.cumsum(sizes, dtype=np.int64)
-    first = 0
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose rows' ``sizes`` add up to at most ``most``, or one row."""
+    ends, first = np.cumsum(sizes, dtype=np.int64), 0
     while first < batch.num_rows:
         before = ends[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(ends, before + block_bytes, side="right")))
+        last = max(first + 1, int(np.searchsorted(ends, before + most, side="right")))
         yield batch.slice(first, last - first)
         first = last
 
 
+def text_blocks(batch: pa.RecordBatch, column: str, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose texts hold at most ``block_bytes``, or one row."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    return slices(batch, sizes, block_bytes)
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column in one array, and the offsets of its rows; null is empty."""
     column = pc.fill_null(column, "")

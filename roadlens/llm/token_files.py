@@ -28,7 +28,7 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from roadlens.llm.byte_pair import BLOCK_BYTES, TextEncoder, byte_letters, default_vocabulary
-from roadlens.llm.common import read_columns, text_blocks, written
+from roadlens.llm.common import read_columns, slices, text_blocks, written
 from roadlens.store import fresh_output_folder
 
 LONGEST_CODE = 18
@@ -220,15 +220,10 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends = np.cumsum(batch.column("n_ids").to_numpy())
-            first = 0
-            while first < batch.num_rows:
-                last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + DECODED_AT_ONCE, side="right")))
-                part = batch.slice(first, last - first)
+            for part in slices(batch, batch.column("n_ids").to_numpy(), DECODED_AT_ONCE):
                 blocks = [np.array(x) for x in part.column("blocks").to_pylist()]
                 ids = code.value.unpack(part.column("bits").to_pylist(), part.column("n_ids").to_numpy(), blocks)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array([x.tobytes() for x in ids], pa.binary())], [*kept, "ids"])
-                first = last
 
     placed = documents.withColumn("start", F.get(offsets, F.col("file")) + F.col("before")).select(*kept, "blocks", "bits")
     return placed.mapInArrow(unpack, "doc_id long, start long, n_ids long, ids binary")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from odd_texts import documents, odd_texts
 from tokenizers import Tokenizer
@@ -25,7 +27,7 @@ def test_ids_and_text_of_documents(spark, library):
 
 
 def test_long_words_and_forgotten_pieces(library, monkeypatch):
-    vocabulary = Vocabulary.read(default_vocabulary())
+    vocabulary = Vocabulary(Path(default_vocabulary()).read_text())
     monkeypatch.setattr("roadlens.llm.byte_pair.CACHED_PIECES", 8)
     encoder = TextEncoder(vocabulary.merge, vocabulary.added)
     assert CACHED_PIECES > 8
