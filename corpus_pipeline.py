@@ -18,7 +18,7 @@ from roadlens.sources.tables import table_path
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model, learned from the labels, accepts."""
-    model = quality_model.fit(quality_model.labelled_for_training(spark, sf_dir, docs))
+    model = quality_model.fit(docs, quality_model.training_labels(spark, sf_dir))
     return quality_model.well_scored(docs, model)
 
 

@@ -126,8 +126,11 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return passage_features(data, starts), first
 
 
-def fit(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality") -> AttentionModel | None:
-    """A model of ``label`` (0 or 1) from a bounded sample of the ``labelled`` documents."""
+def fit(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality") -> AttentionModel | None:
+    """A model of the ``labels`` (0 or 1 for each document) from a bounded sample of them.
+
+    The sample is drawn before any text is read, so only its own texts move.
+    """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,9 +142,10 @@ def fit(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", label:
                     ["doc", "label", "weight", "passages"],
                 )
 
-    rows = labelled.select(F.col(doc_id).cast("string").alias("doc"), F.col(label).cast("int").alias("label"), F.col(text).cast("string").alias("text"))
-    ids = stratified_sample(rows.where("label IN (0, 1)").select("doc", "label"), "doc", "label", SAMPLE_PER_LABEL)
-    sample = rows.select("doc", "text").join(F.broadcast(ids), "doc").select("doc", "label", "weight", "text")
+    known = labels.select(F.col(doc_id).cast("string").alias("doc"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    rows = documents.select(F.col(doc_id).cast("string").alias("doc"), F.col(text).cast("string").alias("text"))
+    drawn = stratified_sample(known, "doc", "label", SAMPLE_PER_LABEL).select("doc", "label", "weight")
+    sample = rows.join(F.broadcast(drawn), "doc").select("doc", "label", "weight", "text")
     found = sample.mapInArrow(task, "doc string, label int, weight double, passages binary").toArrow().sort_by("doc").to_pydict()
     if not found["doc"]:
         return None
@@ -186,16 +190,15 @@ def well_scored(documents: DataFrame, model: AttentionModel | None, text: str =
     return documents.mapInArrow(task, documents.schema)
 
 
-def labelled_for_training(spark: SparkSession, data_dir: str, documents: DataFrame) -> DataFrame:
-    """Documents with their quality label, without those held out."""
-    labels = read_columns(spark, data_dir, "labels", "doc_id", "quality")
-    return documents.select("doc_id", "text").join(labels, "doc_id").where(~is_held_out(F.col("doc_id")))
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality labels, without those of documents held out."""
+    return read_columns(spark, data_dir, "labels", "doc_id", "quality").where(~is_held_out(F.col("doc_id")))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document, and whether it is high enough to keep the document."""
     documents = read_columns(spark, data_dir, "documents", "doc_id", "text")
-    model = fit(labelled_for_training(spark, data_dir, documents))
+    model = fit(documents, training_labels(spark, data_dir))
     return score(documents, model).select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted")
     )
