@@ -59,10 +59,15 @@ def seconds_between(start, end) -> Column:
     return F.timestamp_diff("MICROSECOND", col_or(start), col_or(end)) / F.lit(1e6)
 
 
+def _whole_number(value: Column) -> Column:
+    """A number's integer part as text; beyond 64 bits through a decimal."""
+    return F.coalesce(value.try_cast("bigint").cast("string"), value.try_cast("decimal(38,0)").cast("string"))
+
+
 def trip_id(vin="Hased_VIN", counter="TRIP_COUNT") -> Column:
     """Vehicle id as stored, '_' and the trip counter truncated toward zero
-    (NULL for a counter outside the 64-bit integer range)."""
-    return F.concat(col_or(vin), F.lit("_"), col_or(counter).try_cast("bigint").cast("string"))
+    (NULL for a counter of more than 38 digits)."""
+    return F.concat(col_or(vin), F.lit("_"), _whole_number(col_or(counter)))
 
 
 def md5_order(*parts) -> Column:

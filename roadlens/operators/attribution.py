@@ -215,7 +215,7 @@ def load_tree_model(tree_nodes: DataFrame) -> tuple[list[dict], list[str]]:
         tree_nodes.select("tree", "node", "feature", "threshold", "left", "right", "value", "cover").distinct(),
         "tree node table",
     )
-    pdf = pd.DataFrame([r.asDict() for r in rows])
+    pdf = pd.DataFrame([r.asDict() for r in rows], columns=["tree", "node", "feature", "threshold", "left", "right", "value", "cover"])
     pdf["feature"] = pdf["feature"].astype(object).where(pdf["feature"].notna(), None)
     features = sorted({f for f in pdf["feature"] if f is not None})
     return _leaf_paths(pdf), features

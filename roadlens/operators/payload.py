@@ -26,8 +26,8 @@ ENVELOPE = (
 )
 RUN_FEATURES = "array<double>"
 BATCH_FEATURES = "array<array<double>>"
-# Largest epoch-millisecond value a nanosecond timestamp can hold (year 2262).
-MAX_EPOCH_MS = 9_223_372_036_854.0
+# Epoch milliseconds at the end of year 9999, the last that a timestamp can hold.
+MAX_EPOCH_MS = 253_402_300_800_000.0
 PAYLOAD_ORIGIN_TEXT = "2025-01-01 00:00:00"
 PARSED_COLUMNS = ["request_id", "route", "example", "axes", "values", "sampling_freq", "error"]
 
@@ -51,6 +51,16 @@ def spread(requests: DataFrame) -> DataFrame:
     return requests
 
 
+def _whole_object(body: str) -> Column:
+    """The JSON object that ``body`` consists of; NULL if anything stands beside it.
+
+    A parser stops at the end of an object. As the only item of a list, the
+    object must be followed by the list's end.
+    """
+    items = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), f"array<struct<{ENVELOPE}>>")
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+
+
 def check_requests(requests: DataFrame) -> DataFrame:
     """One row per request: its examples as lists of numbers, axes, sampling
     frequency and ``error``, the first problem found (NULL when valid).
@@ -58,7 +68,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     The body is parsed once; the projections after it only read fields of
     the parsed struct, so the JSON text is not scanned again.
     """
-    doc = spread(requests).select("request_id", "route", "body", F.from_json("body", ENVELOPE).alias("_doc"))
+    doc = spread(requests).select("request_id", "route", "body", _whole_object("body").alias("_doc"))
     route, body, d = F.col("route"), F.col("body"), F.col("_doc")
     is_run, is_batch = route == "run", route == "batch"
     examples = F.when(is_run, F.array(F.from_json(d["features"], RUN_FEATURES))).when(

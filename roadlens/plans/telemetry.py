@@ -87,8 +87,7 @@ def clean_series(raw: DataFrame, width_ms: int = 1000) -> DataFrame:
     wanted = ["Hased_VIN", "TRIP_COUNT", "GPS_TimeStamp", *SIGNALS, *[c for c in ALARM_COLUMNS if c in raw.columns]]
     timed = parse_timestamps(trip_key(raw.select(*wanted)))
     series = drop_empty_rows(resample(timed, width_ms=width_ms))
-    columns = PCS_SERIES_COLUMNS if "PCSALM" in series.columns else SERIES_COLUMNS
-    return series.select(*[c for c in columns if c in series.columns])
+    return series.select(*[c for c in PCS_SERIES_COLUMNS if c in series.columns])
 
 
 def _series_stage(spark: SparkSession, data_dir: str, name: str, reader) -> DataFrame:
@@ -104,7 +103,7 @@ def base_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pcs_base_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alarm-capture log as a clean 1 Hz series per trip with alarm state (stored once)."""
-    return _series_stage(spark, data_dir, "pcs_base_series", read_pcs_log).select(*PCS_SERIES_COLUMNS)
+    return _series_stage(spark, data_dir, "pcs_base_series", read_pcs_log)
 
 
 def keyed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,8 +291,11 @@ def trip_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_plan(spark, data_dir).split
 
 
-def positive_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return window_plan(spark, data_dir).positives
+def positive_anchors(spark: SparkSession, data_dir: str, params: WindowParams = DEFAULT_PARAMS) -> DataFrame:
+    """The window before each alarm trip's first alarm; needs the alarm-capture log alone."""
+    pcs = alarm_label(fill_zero(tag_source(pcs_base_series(spark, data_dir), "pcs")))
+    alarmed = pcs.where(F.col("truth_label") == 1).select("trip_id").distinct()
+    return positive_windows_by_time(pcs.join(alarmed, "trip_id", "left_semi"), params.window_size, params.skip_window_size)
 
 
 def negative_anchors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,9 +55,15 @@ def write_sized_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def dataset_check(spark: SparkSession, data_dir: str, statuses: dict[str, int] | None = None) -> DataFrame:
-    """The run manifest of the flat training set: whether samples exist and all flags are set."""
+def dataset_check(
+    spark: SparkSession, data_dir: str, statuses: dict[str, int] | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """The run manifest of the flat training set: whether samples exist and all flags are set.
+
+    It is also written as JSON to ``output_dir``, by default a fresh folder under the shared one.
+    """
     manifest = files.run_manifest(tm.flat_sample_table(spark, data_dir), statuses)
+    files.write_manifest(manifest, output_dir or store.fresh_output_folder(spark, "dataset_check"))
     return manifest.select("version", "action", "prepared_samples", "check")
 
 

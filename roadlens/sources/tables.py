@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from roadlens.schema import TABLE_SCHEMAS
+from roadlens.schema import ALARM_COLUMNS, TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,7 +28,9 @@ def read_vdp_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_pcs_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "pcs_log")
+    """The alarm-capture log, with only those alarm columns that its files hold."""
+    held = spark.read.parquet(table_path(data_dir, "pcs_log")).columns
+    return read_table(spark, data_dir, "pcs_log").drop(*[c for c in ALARM_COLUMNS if c not in held])
 
 
 def read_window_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,11 +67,11 @@ def stream_payload_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the request stream over the table until it is drained; return its output.
 
     Checkpoint and output live under the shared folder, addressed by the
-    input's fingerprint, so running again resumes from the checkpoint
-    instead of starting over.
+    input's path, so running again after new files arrived resumes from the
+    checkpoint and computes only the new requests.
     """
     source = table_path(data_dir, "window_requests")
-    key = store.stage_key("payload_stream", store.input_fingerprint(spark, [source]))
+    key = store.stage_key("payload_stream", [source])
     root = f"{store.shared_folder(spark)}/roadlens-streams/{key}"
     query = start_payload_stream(spark, source, f"{root}/output", f"{root}/checkpoint")
     query.awaitTermination()
