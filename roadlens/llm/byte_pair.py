@@ -32,10 +32,10 @@ from pyspark.sql import types as T
 
 from roadlens.llm.common import read_columns, slices, text_blocks
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 240_000
 LONGEST_CACHED = 64
-BLOCK_BYTES = 4 << 20
-IDS_AT_ONCE = 1 << 18
+BLOCK_BYTES = 1 << 20
+IDS_AT_ONCE = 1 << 17
 TREE_CELLS = 1 << 15
 WIDEST_SHARED = 6
 VOCABULARY_FILE = "byte_bpe_50k.json"
