@@ -252,10 +252,12 @@ class TextEncoder:
         return out
 
     def _pieces(self, pieces: list[str]) -> list[bytes]:
-        words = [_word.findall(p) for p in pieces]
-        distinct = list({w for x in words for w in x})
+        # Letters alone, or after one space, are a single word; no piece has more spaces before a letter.
+        cut = {p: _word.findall(p) for p in pieces if not p.lstrip(" ").isalpha()}
+        distinct = list(set(pieces).difference(cut).union(*cut.values()))
         ids = dict(zip(distinct, self.merge([w.encode() for w in distinct])))
-        return [b"".join(map(ids.__getitem__, x)) for x in words]
+        ids |= {p: b"".join(map(ids.__getitem__, words)) for p, words in cut.items()}
+        return [*map(ids.__getitem__, pieces)]
 
 
 def _definition(vocabulary: str) -> str:
