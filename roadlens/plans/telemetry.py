@@ -67,13 +67,15 @@ FLAT_COLUMNS = ["new_trip_id", "split", *FLAT_FEATURES, "label", "original_trip_
 
 @dataclass(frozen=True)
 class WindowParams:
-    """Geometry and sampling of labelled windows; defaults are the training defaults."""
+    """Settings of a training run: how windows are chosen, and how samples are cut from them."""
 
     window_size: int = WINDOW_SIZE
     skip_window_size: int = SKIP_WINDOW_SIZE
     num_negative_samples: int = NUM_NEGATIVE_SAMPLES
     test_share: float = TEST_SHARE
     seed: int = SEED
+    skip_times: int = TRAIN_SKIP_TIMES
+    seq_len: int = SEQ_LEN
 
 
 DEFAULT_PARAMS = WindowParams()
@@ -247,24 +249,14 @@ def _window_stage(spark: SparkSession, data_dir: str, params: WindowParams, with
         if featured is not None:
             return featured.drop(*DERIVED_FEATURES)
 
-    def build():
-        cut = cut_windows(plan_windows(gen, pcs, params, with_features))
-        extra = list(DERIVED_FEATURES) if with_features else []
-        return cut.select(
-            "new_trip_id",
-            "timestamp",
-            "trip_id",
-            "group_trip_id",
-            "label",
-            "truth_label",
-            "split",
-            "pos",
-            "anchor",
-            *SIGNALS,
-            *extra,
-        )
-
-    return store.staged(spark, name, [fingerprint, params.__dict__], build)
+    return store.staged(spark, name, [fingerprint, params.__dict__], lambda: _cut_rows(gen, pcs, params, with_features))
+
+
+def _cut_rows(gen: DataFrame, pcs: DataFrame, params: WindowParams, with_features: bool = True) -> DataFrame:
+    """Labelled windows of two clean series, with the internal ``pos`` and ``anchor`` columns."""
+    features = DERIVED_FEATURES if with_features else ()
+    ids = [c for c in WINDOW_COLUMNS if c not in (*SIGNALS, *DERIVED_FEATURES)]
+    return cut_windows(plan_windows(gen, pcs, params, with_features)).select(*ids, "pos", "anchor", *SIGNALS, *features)
 
 
 def window_rows(
@@ -343,14 +335,22 @@ def flat_samples(windows: DataFrame, skip_times: int = TRAIN_SKIP_TIMES, seq_len
     return flatten_samples(cut, seq_len, carry=("split",)).select(*FLAT_COLUMNS)
 
 
-def flat_sample_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def flat_sample_table(spark: SparkSession, data_dir: str, params: WindowParams = DEFAULT_PARAMS) -> DataFrame:
     """Flat, labelled, leakage-free samples of both splits (stored once)."""
-    windows = window_rows(spark, data_dir)
+    windows = window_rows(spark, data_dir, params)
     fingerprint = store.input_fingerprint(spark, [table_path(data_dir, "vdp_log"), table_path(data_dir, "pcs_log")])
-    flat = store.staged(spark, "flat_training_set", [fingerprint, DEFAULT_PARAMS.__dict__], lambda: flat_samples(windows))
+    flat = store.staged(spark, "flat_training_set", [fingerprint, params.__dict__], lambda: flat_samples(windows, params.skip_times, params.seq_len))
     return flat.select(*FLAT_COLUMNS)
 
 
+def flat_samples_of(vdp_readings: DataFrame, pcs_readings: DataFrame, params: WindowParams = DEFAULT_PARAMS) -> DataFrame:
+    """Flat samples of both splits from readings laid out as the two log tables."""
+    gen = store.checkpointed(clean_series(vdp_readings))
+    pcs = store.checkpointed(clean_series(pcs_readings))
+    windows = store.checkpointed(_cut_rows(gen, pcs, params))
+    return store.checkpointed(flat_samples(windows, params.skip_times, params.seq_len))
+
+
 def sequence_sample_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed-length sequence samples with one-hot turn signal."""
     cut = fill_zero(leakage_cut(labelled_windows(spark, data_dir), TRAIN_SKIP_TIMES))

@@ -21,29 +21,62 @@ from roadlens.operators.windows import leakage_cut
 from roadlens.plans import telemetry as tm
 from roadlens.schema import DERIVED_FEATURES, FLAT_FEATURES, MODEL_INPUT_SKIP_TIMES, SIGNALS, TRAIN_SKIP_TIMES
 from roadlens.sinks import files
+from roadlens.sources import raw_logs
 
 FLAT_FILE_COLUMNS = [*FLAT_FEATURES, "label", "original_trip_id"]
 TIMESERIES_COLUMNS = ["split", "new_trip_id", "row", "timestamp", *SIGNALS, "label"]
 TIMESERIES_FILE_COLUMNS = ["timestamp", *SIGNALS, "label"]
 
+# Runs from raw files keep up to ten windows of each ordinary trip.
+RAW_RUN_PARAMS = tm.WindowParams(num_negative_samples=10)
 
-def flat_training_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def flat_training_set(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: tm.WindowParams = tm.DEFAULT_PARAMS
+) -> DataFrame:
     """Flagship job: both raw logs to flat, labelled training and test samples.
 
     Writes ``training/`` and ``testing/`` as sized CSV parts and the run
     manifest into ``output_dir`` (a fresh folder under the shared folder
     by default), and returns the samples with their ids and splits.
     """
-    flat = tm.flat_sample_table(spark, data_dir)
+    flat = tm.flat_sample_table(spark, data_dir, params)
+    return _write_flat(flat, output_dir or store.fresh_output_folder(spark, "flat_training_set"))
+
+
+def _write_flat(flat: DataFrame, output_dir: str) -> DataFrame:
     sizes = files.split_line_sizes(flat, FLAT_FILE_COLUMNS)
-    if sum(rows for rows, _ in sizes.values()) == 0:
+    if not sizes:
         raise ValueError("the labelled windows produced no sample; nothing to write")
-    out = output_dir or store.fresh_output_folder(spark, "flat_training_set")
-    files.write_split_parts(flat, out, FLAT_FILE_COLUMNS, sizes=sizes)
-    files.write_manifest(files.run_manifest(flat), out)
+    files.write_split_parts(flat, output_dir, FLAT_FILE_COLUMNS, sizes=sizes)
+    files.write_manifest(files.run_manifest(flat), output_dir)
     return flat
 
 
+def raw_files_training_set(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: tm.WindowParams = RAW_RUN_PARAMS
+) -> DataFrame:
+    """:func:`flat_training_set` from the logger files in the ``raw_files`` table."""
+    uploaded = raw_logs.uploaded_files(spark, data_dir, raw_logs.LOG_FOLDERS)
+    return training_set_from_files(uploaded, output_dir, params)
+
+
+def training_set_from_files(
+    logger_files: DataFrame, output_dir: str | None = None, params: tm.WindowParams = RAW_RUN_PARAMS
+) -> DataFrame:
+    """:func:`flat_training_set` from compressed logger files, such as ``raw_logs.folder_files`` finds.
+
+    Damaged files are skipped whole and listed, with the reason, in
+    ``skipped_files/`` of ``output_dir``.
+    """
+    spark = logger_files.sparkSession
+    out = output_dir or store.fresh_output_folder(spark, "raw_files_training_set")
+    lines = store.checkpointed(raw_logs.read_lines(logger_files))
+    raw_logs.skipped_files(lines).coalesce(1).write.json(f"{out}/skipped_files")
+    vdp, pcs = (raw_logs.file_readings(lines, name) for name in ("vdp", "pcs"))
+    return _write_flat(tm.flat_samples_of(vdp, pcs, params), out)
+
+
 def write_sized_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each split of the flat samples as sized CSV parts; one report row per split."""
     flat = tm.flat_sample_table(spark, data_dir)

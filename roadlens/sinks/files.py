@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from roadlens import store
 from roadlens.operators.ordering import running_totals
 
 MAX_PART_BYTES = 50 * 1024 * 1024
@@ -54,41 +55,44 @@ def write_sized_csv(
     """Append ``df`` to ``folder`` as CSV parts with a header, each holding at
     most the sized row count; existing parts in ``folder`` are kept.
 
-    Rows are dealt round-robin into ``ceil(rows / part_rows)`` partitions,
-    so every part is within one row of the others and under the cap.
+    Exactly ``ceil(rows / part_rows)`` files are written, at least one.
     ``rows`` and ``bytes_per_row``, when already known, save their jobs.
     """
     rows = df.count() if rows is None else rows
     part_rows = part_rows_for(csv_line_bytes(df, order_by) if bytes_per_row is None else bytes_per_row)
     parts = max(1, math.ceil(rows / part_rows))
-    out = df.repartition(parts) if rows else df.coalesce(1)
-    (
-        out.write.mode("append")
-        .option("header", True)
-        .option("maxRecordsPerFile", part_rows)
-        .csv(folder)
-    )
+    out = df.coalesce(1) if parts == 1 else _in_parts(df, part_rows, parts)
+    out.write.mode("append").option("header", True).csv(folder)
     return {"rows": rows, "part_rows": part_rows, "parts": parts}
 
 
-def split_line_sizes(samples: DataFrame, columns: list[str], split_col: str = "split") -> dict[str, tuple[int, float]]:
-    """Per split, in one job: its row count and the estimated bytes per CSV
-    row (header plus up to 100 rows, first by ``columns[0]``, over the rows
-    sampled)."""
+def _in_parts(df: DataFrame, part_rows: int, parts: int) -> DataFrame:
+    """``df`` in ``parts`` partitions of ``part_rows`` rows each, the last one holding the rest.
+
+    A row's number is its place in its partition plus the rows of the
+    partitions before; only their counts, one row each, meet in one task.
+    """
+    in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    placed = store.checkpointed(df.withColumns({"_from": F.spark_partition_id(), "_place": in_partition}))
+    earlier = Window.orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy("_from").agg(F.count("*").alias("_n"))
+    offsets = counts.select("_from", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    number = F.floor((F.col("_before") + F.col("_place")) / F.lit(part_rows)).cast("int")
+    return placed.join(offsets, "_from").repartitionById(parts, number).select(*df.columns)
+
+
+def split_line_sizes(
+    samples: DataFrame, columns: list[str], split_col: str = "split", order_by: str = "new_trip_id"
+) -> dict[str, tuple[int, float]]:
+    """Per split: its row count and the estimated bytes per CSV row (header
+    plus its first 100 rows by ``order_by``, over the rows sampled)."""
     header = len((",".join(columns) + "\n").encode("utf-8"))
-    first = Window.partitionBy(split_col).orderBy(F.col(columns[0]))
     line = F.octet_length(F.to_csv(F.struct(*[F.col(c) for c in columns]))) + F.lit(1)
-    ranked = samples.select(split_col, line.alias("_bytes"), F.row_number().over(first).alias("_rn"))
-    stats = ranked.groupBy(split_col).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("_rn") <= SIZE_SAMPLE_ROWS).alias("sampled"),
-        F.sum(F.when(F.col("_rn") <= SIZE_SAMPLE_ROWS, F.col("_bytes"))).alias("bytes"),
-    )
+    counts = {r[split_col]: int(r["count"]) for r in samples.groupBy(split_col).count().collect()}
     out = {}
-    for r in stats.collect():
-        sampled = int(r["sampled"])
-        per_row = (header + int(r["bytes"] or 0)) / sampled if sampled else 1.0
-        out[r[split_col]] = (int(r["rows"]), per_row if per_row > 0 else 1.0)
+    for split, rows in counts.items():
+        first = samples.where(F.col(split_col) == split).orderBy(order_by).limit(SIZE_SAMPLE_ROWS)
+        out[split] = (rows, (header + int(first.agg(F.sum(line)).first()[0])) / min(rows, SIZE_SAMPLE_ROWS))
     return out
 
 

@@ -9,13 +9,22 @@ and reported, instead of failing the whole scan.
 
 from __future__ import annotations
 
+import gzip
+import io
 import logging
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import islice
 
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadlens import store
 from roadlens.functions.columns import nan_to_null, parse_logger_time
 from roadlens.schema import ALARM_COLUMNS, PCS_LOG_SCHEMA, SIGNALS, VDP_LOG_SCHEMA
 from roadlens.sources.tables import table_path
@@ -37,7 +46,12 @@ def _readable(spark: SparkSession, path: str, schema: T.StructType, fmt: str) ->
     if fmt == "csv":
         reader = reader.option("header", True).option("enforceSchema", False).option("mode", "PERMISSIVE")
     df = reader.format(fmt).load(path)
-    df.limit(0).collect()  # touches the files' metadata, so unreadable inputs fail here
+    if fmt == "parquet":
+        try:
+            spark.read.option("mergeSchema", True).parquet(path)  # reads the footer of every file
+        except AnalysisException as exc:
+            if exc.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # no file at all is an empty table
+                raise
     return df
 
 
@@ -80,88 +94,136 @@ def scan_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- raw CSV logs
 
 RAW_PATTERN = "*.csv.gz"
-HEADER_MARK = "GPS_TimeStamp"
+READING_COLUMNS = ["Hased_VIN", "TRIP_COUNT", "GPS_TimeStamp", *SIGNALS, *ALARM_COLUMNS]
+LOG_FOLDERS = {"vdp": "fleet_drive", "pcs": "pcs_capture"}
+LINES_AT_ONCE = 20_000
+
+
+def list_raw_files(spark: SparkSession, base_path: str, sub_dirs: list[str], pattern: str = RAW_PATTERN) -> dict[str, int]:
+    """Raw log files and their sizes: those directly inside each listed folder (not deeper) of
+    ``base_path/raw_data``, or of ``base_path`` when it has no ``raw_data``
+    folder. Only file names are listed; no file is opened."""
+    base = base_path.rstrip("/")
+    root = f"{base}/raw_data" if store.path_exists(spark, f"{base}/raw_data") else base
+    found = {}
+    for sub in sub_dirs:
+        found |= store.glob_files(spark, f"{root}/{sub.strip('/')}/{pattern}")
+    return found
+
+
+def _lines(content: bytes) -> Iterator[list[str]]:
+    """The fields of each line of a gzip CSV file without quotes; fails if it is not complete."""
+    with gzip.open(io.BytesIO(content), "rt", encoding="utf-8", newline="\n") as text:
+        for line in text:
+            line = line.rstrip("\r\n")
+            if line:
+                yield line.split(",")
+
+
+def _damage(content: bytes | None) -> tuple[str | None, list[str]]:
+    """Reads a file to its end: what is wrong with it, if anything, and its header."""
+    header: list[str] = []
+    try:
+        for fields in _lines(content or b""):
+            if not header:
+                if not set(fields).intersection(READING_COLUMNS):
+                    return "no header", []
+                header = fields
+            elif len(fields) > len(header):
+                return "a line has more fields than the header", header
+    except (OSError, EOFError, zlib.error, UnicodeDecodeError) as exc:
+        return f"not a complete gzip file: {exc}", header
+    return (None if header else "no header"), header
+
+
+def read_lines(files: DataFrame) -> DataFrame:
+    """The readings in gzip CSV files, given as rows of ``log``, ``path`` and binary ``content``.
+
+    Each file gives one row with its ``header`` and, if it is damaged, the
+    ``damage``; a damaged file gives nothing else. A sound one adds a row per
+    reading with its ``line`` number and the columns of :data:`READING_COLUMNS`
+    as text, bound by the file's own header. ``others`` holds its remaining
+    fields. Empty and NaN fields, and columns that the file lacks, are null.
+    A file is read by one task, since gzip can't be split.
+    """
+    schema = "log string, path string, damage string, header array<string>, line long, others string, "
+    schema += ", ".join(f"{c} string" for c in READING_COLUMNS)
+    names = ["log", "path", "damage", "header", "line", "others", *READING_COLUMNS]
+    types = [pa.string(), pa.string(), pa.string(), pa.list_(pa.string()), pa.int64(), *[pa.string()] * (1 + len(READING_COLUMNS))]
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for log_set, path, content in zip(*(batch.column(c) for c in ("log", "path", "content"))):
+                log_set, path, content = log_set.as_py(), path.as_py(), content.as_py()
+                damage, header = _damage(content)
+                yield table([(log_set, path, damage, header, None, None, *[None] * len(READING_COLUMNS))])
+                if damage:
+                    continue
+                places = [header.index(c) if c in header else len(header) for c in READING_COLUMNS]
+                other = sorted((c, i) for i, c in enumerate(header) if i not in places)
+                lines = enumerate(_lines(content))
+                next(lines)
+                while part := list(islice(lines, LINES_AT_ONCE)):
+                    rows = []
+                    for number, fields in part:
+                        fields = [None if f.strip().lower() in ("", "nan") else f for f in fields]
+                        fields += [None] * (len(header) + 1 - len(fields))
+                        rest = ",".join([fields[i] or "" for _, i in other])
+                        rows.append((log_set, path, None, None, number, rest, *[fields[i] for i in places]))
+                    yield table(rows)
+
+    return files.select("log", "path", "content").mapInArrow(task, schema)
+
+
+def folder_files(spark: SparkSession, base_path: str, dirs: dict[str, list[str]]) -> DataFrame:
+    """The raw files of each log set's folders, as :func:`read_lines` takes them."""
+    parts = []
+    for log_set, sub_dirs in dirs.items():
+        found = list_raw_files(spark, base_path, sub_dirs)
+        if filled := sorted(f for f, size in found.items() if size):
+            parts.append(spark.read.format("binaryFile").load(filled).select(F.lit(log_set).alias("log"), "path", "content"))
+        if empty := [(log_set, f, None) for f, size in found.items() if not size]:  # Spark's scans leave these out
+            parts.append(spark.createDataFrame(empty, "log string, path string, content binary"))
+    if not parts:
+        raise FileNotFoundError(f"no raw log file found under {base_path}")
+    return reduce(DataFrame.unionByName, parts)
 
 
-def list_raw_files(spark: SparkSession, base_path: str, sub_dirs: list[str], pattern: str = RAW_PATTERN) -> list[str]:
-    """Raw log files directly inside ``base_path/raw_data/<sub>`` for each listed
-    folder (not recursive), or directly inside ``base_path`` when it has no
-    ``raw_data`` folder. Only file names are listed; no file is opened."""
-    from roadlens import store
+def uploaded_files(spark: SparkSession, data_dir: str, folders: dict[str, str]) -> DataFrame:
+    """Files kept as rows of the ``raw_files`` table (base64 text), as :func:`read_lines` takes them.
 
-    root = f"{base_path.rstrip('/')}/raw_data"
-    folders = [f"{root}/{sub.strip('/')}" for sub in sub_dirs] if store.path_exists(spark, root) else [base_path]
-    found = []
-    for folder in folders:
-        found += store.glob_files(spark, f"{folder.rstrip('/')}/{pattern}")
-    return sorted(found)
+    ``folders`` names each log set's folder below ``raw_data``; files that lie deeper are left out.
+    """
+    folder = F.regexp_extract("path", r"^raw_data/([^/]+)/[^/]+\.csv\.gz$", 1)
+    names = F.create_map(*[F.lit(x) for pair in folders.items() for x in reversed(pair)])
+    files = spark.read.parquet(table_path(data_dir, "raw_files")).where(folder.isin(*folders.values()))
+    return files.select(F.try_element_at(names, folder).alias("log"), "path", F.unbase64("content").alias("content"))
 
 
-def read_raw_csv(
-    spark: SparkSession, files: list[str], log_name: str, max_columns: int = 128
-) -> tuple[DataFrame, DataFrame]:
-    """Raw CSV log files bound to the log's schema by column name.
-
-    Files may order their columns differently and hold columns the schema
-    does not name. Every line is read as text cells; each file's header line
-    (the one naming ``GPS_TimeStamp``) gives that file's column positions, and
-    every value is taken from the position its name has in its own file.
-    Files that cannot be decompressed are skipped. Returns the typed readings
-    and a table of the files that yielded no header, i.e. were not read.
-    """
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(max_columns)])
-    cells = (
-        spark.read.schema(schema)
-        .option("header", False)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreCorruptFiles", True)
-        .csv(files)
-        .select(F.input_file_name().alias("_file"), F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("_cells"))
-    )
-    # array_contains is NULL, not false, for a line with empty cells and no match.
-    is_header = F.coalesce(F.array_contains("_cells", HEADER_MARK), F.lit(False))
-    # One header per file: the table is as long as the file list.
-    headers = cells.where(is_header).groupBy("_file").agg(F.first("_cells").alias("_header"))
-    data = cells.where(~is_header).join(headers, "_file", "inner")
-    target = LOG_SCHEMAS[log_name]
-
-    def by_name(name: str, dtype: T.DataType):
-        pos = F.array_position("_header", name).cast("int")
-        text = F.when(pos > 0, F.element_at("_cells", F.greatest(pos, F.lit(1))))
-        if isinstance(dtype, T.StringType):
-            return text
-        return nan_to_null(text.try_cast(dtype)) if isinstance(dtype, T.DoubleType) else text.try_cast(dtype)
-
-    cols = {f.name: by_name(f.name, f.dataType).alias(f.name) for f in target.fields if f.name != "source_file"}
-    typed = data.select(*cols.values(), F.col("_file").alias("source_file"))
-    listed = spark.createDataFrame([(f,) for f in files], "path string").withColumn("_key", _path_key("path"))
-    read = headers.select(_path_key("_file").alias("_key"))
-    missed = listed.join(read, "_key", "left_anti").select("path")
-    return typed, missed
-
-
-def _path_key(c: str):
-    """A path without its scheme and repeated leading slashes, so that the
-    listing's and the reader's spellings of one file compare equal."""
-    return F.regexp_replace(F.col(c), r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "/")
+def skipped_files(lines: DataFrame) -> DataFrame:
+    """The damaged files among those read, and what is wrong with each."""
+    return lines.where("damage IS NOT NULL").select("log", "path", "damage")
+
+
+def file_readings(lines: DataFrame, log_set: str) -> DataFrame:
+    """One log set's readings with the log tables' types; an alarm column that no file has is left out."""
+    own = lines.where(F.col("log") == log_set)
+    held = own.where("damage IS NULL AND header IS NOT NULL")
+    has = held.agg(*[F.coalesce(F.max(F.array_contains("header", c)), F.lit(False)).alias(c) for c in ALARM_COLUMNS]).first()
+    texts = {"Hased_VIN", "GPS_TimeStamp"}
+    columns = [c for c in READING_COLUMNS if c not in ALARM_COLUMNS or has[c]]
+    typed = [F.col(c) if c in texts else nan_to_null(F.col(c).try_cast("double")).alias(c) for c in columns]
+    return own.where("line IS NOT NULL").select(*typed, F.col("path").alias("source_file"))
 
 
 def read_raw_logs(
-    spark: SparkSession, base_path: str, vdp_dirs: list[str], pcs_dirs: list[str], max_columns: int = 128
+    spark: SparkSession, base_path: str, vdp_dirs: list[str], pcs_dirs: list[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Both log sets from raw CSV folders as one typed reading table (as
     :func:`scan_raw_logs` lays it out), with the table of skipped files."""
-    parts, skipped = [], []
-    for log_name, dirs in (("vdp", vdp_dirs), ("pcs", pcs_dirs)):
-        files = list_raw_files(spark, base_path, dirs)
-        if not files:
-            continue
-        typed, missed = read_raw_csv(spark, files, log_name, max_columns)
-        parts.append(typed_readings(typed, log_name))
-        skipped.append(missed.withColumn("log", F.lit(log_name)))
-    if not parts:
-        raise FileNotFoundError(f"no raw log file found under {base_path}")
-    readings, missed = parts[0], skipped[0]
-    for part, miss in zip(parts[1:], skipped[1:]):
-        readings, missed = readings.unionByName(part), missed.unionByName(miss)
-    return readings, missed
+    lines = store.checkpointed(read_lines(folder_files(spark, base_path, {"vdp": vdp_dirs, "pcs": pcs_dirs})))
+    readings = [typed_readings(file_readings(lines, name), name) for name in LOG_SCHEMAS]
+    return reduce(DataFrame.unionByName, readings), skipped_files(lines)

@@ -78,13 +78,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
-def glob_files(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths of the files matching a glob ``pattern`` (names only, nothing opened)."""
+def glob_files(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """Paths and sizes of the files matching a glob ``pattern`` (nothing is opened)."""
     fs, hpath = _fs(spark, pattern)
     statuses = fs.globStatus(hpath)
-    if statuses is None:
-        return []
-    return sorted(str(s.getPath()) for s in statuses if s.isFile())
+    return {str(s.getPath()): int(s.getLen()) for s in statuses or () if s.isFile()}
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:

@@ -55,10 +55,35 @@ def test_columns_bound_by_name_and_bad_files_reported(spark, tmp_path):
     assert [os.path.basename(r["path"]) for r in skipped.collect()] == ["broken.csv.gz"]
 
 
-def test_base_folder_used_without_raw_data(spark, tmp_path):
+def test_listed_folders_are_read_without_raw_data(spark, tmp_path):
     base = str(tmp_path)
-    write_gz(f"{base}/x.csv.gz", VDP_COLS, [row("v9", 9, "2025-03-03 08:00:01", 10.0, VDP_COLS)])
-    files = raw_logs.list_raw_files(spark, base, ["ignored"])
-    assert [os.path.basename(f) for f in files] == ["x.csv.gz"]
-    typed, missed = raw_logs.read_raw_csv(spark, files, "vdp")
-    assert typed.count() == 1 and missed.count() == 0
+    write_gz(f"{base}/vdp/x.csv.gz", VDP_COLS, [row("v9", 9, "2025-03-03 08:00:01", 10.0, VDP_COLS)])
+    write_gz(f"{base}/y.csv.gz", VDP_COLS, [row("v8", 8, "2025-03-03 08:00:01", 10.0, VDP_COLS)])
+    readings, skipped = raw_logs.read_raw_logs(spark, base, ["vdp"], ["pcs"])
+    assert [r["Hased_VIN"] for r in readings.collect()] == ["v9"] and skipped.count() == 0
+
+
+def test_wide_files_are_read_and_damaged_ones_skipped_whole(spark, tmp_path):
+    folder = f"{tmp_path}/raw_data/vdp"
+    wide = [f"UNUSED_{i}" for i in range(150)] + VDP_COLS
+    write_gz(f"{folder}/wide.csv.gz", wide, [[7] * 150 + row("v1", 1, "2025-03-03 08:00:00", 50.0, VDP_COLS)])
+    many = [row("v2", 2, f"2025-03-03 08:00:{i % 60:02}.{i:06}", i, VDP_COLS) for i in range(5000)]
+    write_gz(f"{folder}/whole.csv.gz", VDP_COLS, many)
+    with open(f"{folder}/whole.csv.gz", "rb") as f:
+        content = f.read()
+    with open(f"{folder}/cut.csv.gz", "wb") as f:
+        f.write(content[: len(content) // 2])
+    write_gz(f"{folder}/long_line.csv.gz", VDP_COLS, [many[0], [*many[1], 1]])
+    open(f"{folder}/empty.csv.gz", "wb").close()
+    readings, skipped = raw_logs.read_raw_logs(spark, str(tmp_path), ["vdp"], [])
+    assert {r["Hased_VIN"]: r["count"] for r in readings.groupBy("Hased_VIN").count().collect()} == {"v1": 1, "v2": 5000}
+    assert readings.where("Hased_VIN = 'v1'").first()["SP1"] == 50.0
+    assert sorted(os.path.basename(r["path"]) for r in skipped.collect()) == ["cut.csv.gz", "empty.csv.gz", "long_line.csv.gz"]
+
+
+def test_corrupt_table_is_skipped_and_reported(spark, small_dir, tmp_path):
+    broken = tmp_path / "pcs_log.parquet"
+    broken.write_bytes(b"PAR1 made up for the test, not a table")
+    found = raw_logs.scan_sources(spark, [("vdp", f"{small_dir}/vdp_log.parquet"), ("pcs", str(broken))])
+    assert [path for path, _ in found.skipped] == [str(broken)]
+    assert found.readings.select("log").distinct().collect() == [("vdp",)]

@@ -29,6 +29,21 @@ def test_sized_parts_hold_every_row_and_keep_old_parts(spark, out_dir):
     assert back.count() == 2000
 
 
+def test_many_parts_are_full_but_for_the_last(spark, out_dir):
+    df = spark.range(0, 1003, 1, 7).select(F.lit("same").alias("k"), (F.col("id") % 3).alias("v"))
+    line_bytes = files.MAX_PART_BYTES * files.SIZE_SAFETY / 100.5  # so that a part holds 100 rows
+    info = files.write_sized_csv(df, f"{out_dir}/t", rows=1003, bytes_per_row=line_bytes)
+    assert info == {"rows": 1003, "part_rows": 100, "parts": 11}
+    sizes = [sum(1 for _ in open(p)) - 1 for p in csv_parts(f"{out_dir}/t")]
+    assert sorted(sizes) == [3] + [100] * 10
+
+
+def test_line_sizes_by_split(spark):
+    samples = spark.createDataFrame([("a", "train", 1.5), ("b", "train", 2.25), ("c", "test", 3.0)], "new_trip_id string, split string, x double")
+    # The header line has 2 bytes, the lines of 1.5, 2.25 and 3.0 have 4, 5 and 4.
+    assert files.split_line_sizes(samples, ["x"]) == {"train": (2, (2 + 4 + 5) / 2), "test": (1, 2 + 4.0)}
+
+
 def test_part_rows_respect_the_byte_cap():
     assert files.part_rows_for(100.0) == 200_000
     assert files.part_rows_for(1000.0) == int(0.9 * 52428800 / 1000)
