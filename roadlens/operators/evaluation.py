@@ -10,12 +10,11 @@ instead of sorted in one.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.operators.ordering import default_chunks, running_totals, value_chunk
+from roadlens import store
+from roadlens.operators.ordering import default_chunks, running_totals
 
 GROUP = ("model", "fold", "split")
 
@@ -133,21 +132,21 @@ def score_counts(predictions: DataFrame, group=GROUP) -> DataFrame:
     )
 
 
-def score_chunk(counts: DataFrame) -> Column | None:
-    """Chunks of equal score width over the observed score range, in
-    descending score order: deterministic, so running totals need no
-    sampled range partitioning and no stored copy. None without scores."""
-    bounds = counts.agg(F.min("score").alias("lo"), F.max("score").alias("hi")).first()
-    if bounds["lo"] is None or not math.isfinite(bounds["lo"]) or not math.isfinite(bounds["hi"]):
-        return None
-    return value_chunk("score", float(bounds["lo"]), float(bounds["hi"]), default_chunks(counts), descending=True)
+def score_chunk(counts: DataFrame) -> Column:
+    """Chunks of about equally many scores, in descending score order. Their
+    edges are approximate, which moves scores between chunks but changes no total."""
+    chunks = default_chunks(counts)
+    shares = [k / chunks for k in range(1, chunks)] or [0.5]
+    edges = counts.agg(F.percentile_approx("score", shares, 10_000)).first()[0]
+    above = sorted(set(edges or ()))
+    return F.size(F.filter(F.lit(above).cast("array<double>"), lambda edge: edge > F.col("score")))
 
 
 def cumulative_counts(predictions: DataFrame, group=GROUP) -> DataFrame:
     """Per (group, distinct score), descending: counts at the score, counts
     strictly above it (``before_pos``, ``before_neg``), and ``idx``, the
     0-based rank of the score within its group."""
-    counts = score_counts(predictions, group).withColumn("one", F.lit(1).cast("long"))
+    counts = store.checkpointed(score_counts(predictions, group)).withColumn("one", F.lit(1).cast("long"))
     rt = running_totals(counts, list(group), [F.col("score").desc()], ["pos", "neg", "one"], chunk=score_chunk(counts))
     return rt.withColumns(
         {
@@ -158,13 +157,6 @@ def cumulative_counts(predictions: DataFrame, group=GROUP) -> DataFrame:
     ).drop("one", "before_one")
 
 
-def class_totals(predictions: DataFrame, group=GROUP) -> DataFrame:
-    return scored(predictions).groupBy(*group).agg(
-        F.count_if(F.col("y_true") == 1).alias("positives"),
-        F.count_if(F.col("y_true") != 1).alias("negatives"),
-    )
-
-
 def roc_auc(predictions: DataFrame, group=GROUP) -> DataFrame:
     """Exact area under the ROC curve: the share of (positive, negative)
     pairs ranked correctly, ties counting one half; NULL with one class."""
@@ -186,7 +178,7 @@ def roc_auc(predictions: DataFrame, group=GROUP) -> DataFrame:
 def roc_curve(predictions: DataFrame, group=GROUP) -> DataFrame:
     """ROC points per group: (0, 0) first, then one point per distinct score,
     descending, without inner points collinear with both neighbours."""
-    cum = cumulative_counts(predictions, group)
+    cum = store.checkpointed(cumulative_counts(predictions, group))
     nxt = cum.select(*group, (F.col("idx") - 1).alias("idx"), F.col("pos").alias("_next_pos"), F.col("neg").alias("_next_neg"))
     linked = cum.join(nxt, [*group, "idx"], "left")
     keep = (
@@ -196,7 +188,7 @@ def roc_curve(predictions: DataFrame, group=GROUP) -> DataFrame:
         | (F.col("_next_neg") != F.col("neg"))
     )
     kept = linked.where(keep).withColumn("one", F.lit(1).cast("long"))
-    numbered = running_totals(kept, list(group), [F.col("score").desc()], ["one"], chunk=score_chunk(kept))
+    numbered = running_totals(kept, list(group), [F.col("score").desc()], ["one"], chunk=score_chunk(cum))
     points = numbered.select(
         *group,
         (F.col("before_one") + 1).cast("int").alias("point"),
@@ -204,14 +196,14 @@ def roc_curve(predictions: DataFrame, group=GROUP) -> DataFrame:
         F.col("fp"),
         F.col("tp"),
     )
-    origin = scored(predictions).select(*group).distinct().select(
+    totals = cum.groupBy(*group).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
+    origin = totals.select(
         *group,
         F.lit(0).alias("point"),
         F.lit(None).cast("double").alias("threshold"),
         F.lit(0).cast("long").alias("fp"),
         F.lit(0).cast("long").alias("tp"),
     )
-    totals = class_totals(predictions, group)
     allpoints = points.unionByName(origin).join(totals, list(group), "inner")
     return allpoints.select(
         *group,

@@ -32,16 +32,6 @@ def hash_chunk(hex_digest, chunks: int) -> Column:
     return F.floor(lead * F.lit(chunks) / F.lit(float(1 << 32))).cast("int")
 
 
-def value_chunk(c, low: float, high: float, chunks: int, descending: bool = False) -> Column:
-    """Chunk number 0..chunks-1 of a numeric value known to lie in [low, high],
-    by equal-width slices; never decreasing along the value's order
-    (ascending or, with ``descending``, descending)."""
-    value = F.col(c) if isinstance(c, str) else c
-    width = (high - low) or 1.0
-    share = (F.lit(high) - value) / F.lit(width) if descending else (value - F.lit(low)) / F.lit(width)
-    return F.least(F.floor(share * F.lit(chunks)), F.lit(chunks - 1)).cast("int")
-
-
 def running_totals(
     df: DataFrame,
     group_cols: list[str],

@@ -80,6 +80,15 @@ class WindowParams:
 
 DEFAULT_PARAMS = WindowParams()
 
+# The stored stages in their order. Raise a stage's number when its code gives
+# other rows: it and the stages after it are then built anew.
+STAGE_VERSIONS = {"series": 1, "windows": 1, "samples": 1}
+
+
+def versions_up_to(stage: str) -> list[int]:
+    names = list(STAGE_VERSIONS)
+    return [STAGE_VERSIONS[name] for name in names[: names.index(stage) + 1]]
+
 
 # ---------------------------------------------------------------- series
 
@@ -95,7 +104,7 @@ def clean_series(raw: DataFrame, width_ms: int = 1000) -> DataFrame:
 def _series_stage(spark: SparkSession, data_dir: str, name: str, reader) -> DataFrame:
     source = "vdp_log" if name == "base_series" else "pcs_log"
     fingerprint = store.input_fingerprint(spark, [table_path(data_dir, source)])
-    return store.staged(spark, name, [fingerprint], lambda: clean_series(reader(spark, data_dir)))
+    return store.staged(spark, name, [fingerprint, versions_up_to("series")], lambda: clean_series(reader(spark, data_dir)))
 
 
 def base_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,15 +250,16 @@ def _window_stage(spark: SparkSession, data_dir: str, params: WindowParams, with
     gen = base_series(spark, data_dir)
     pcs = pcs_base_series(spark, data_dir)
     fingerprint = store.input_fingerprint(spark, [table_path(data_dir, "vdp_log"), table_path(data_dir, "pcs_log")])
+    depends_on = [fingerprint, params.__dict__, versions_up_to("windows")]
     name = "labelled_windows" if with_features else "signal_windows"
     if not with_features:
         # The windows do not depend on the features: a stored featured run
         # already holds every signal-only row.
-        featured = store.stored(spark, "labelled_windows", [fingerprint, params.__dict__])
+        featured = store.stored(spark, "labelled_windows", depends_on)
         if featured is not None:
             return featured.drop(*DERIVED_FEATURES)
 
-    return store.staged(spark, name, [fingerprint, params.__dict__], lambda: _cut_rows(gen, pcs, params, with_features))
+    return store.staged(spark, name, depends_on, lambda: _cut_rows(gen, pcs, params, with_features))
 
 
 def _cut_rows(gen: DataFrame, pcs: DataFrame, params: WindowParams, with_features: bool = True) -> DataFrame:
@@ -339,7 +349,10 @@ def flat_sample_table(spark: SparkSession, data_dir: str, params: WindowParams =
     """Flat, labelled, leakage-free samples of both splits (stored once)."""
     windows = window_rows(spark, data_dir, params)
     fingerprint = store.input_fingerprint(spark, [table_path(data_dir, "vdp_log"), table_path(data_dir, "pcs_log")])
-    flat = store.staged(spark, "flat_training_set", [fingerprint, params.__dict__], lambda: flat_samples(windows, params.skip_times, params.seq_len))
+    depends_on = [fingerprint, params.__dict__, versions_up_to("samples")]
+    flat = store.staged(
+        spark, "flat_training_set", depends_on, lambda: flat_samples(windows, params.skip_times, params.seq_len)
+    )
     return flat.select(*FLAT_COLUMNS)
 
 

@@ -6,6 +6,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadlens.operators import evaluation as ev
 
@@ -104,3 +105,15 @@ def test_classification_report_rows(spark):
     assert set(out) == {"0", "1", "accuracy", "macro avg", "weighted avg"}
     assert out["accuracy"]["f1"] == pytest.approx(0.5) and out["accuracy"]["precision"] is None
     assert out["1"]["support"] == 2 and out["weighted avg"]["support"] == 4
+
+
+def test_score_chunks_are_even_for_skewed_scores(spark):
+    scores = [k / 100_000 for k in range(990)] + [0.5 + k / 100 for k in range(9)] + [float("inf")]
+    counts = spark.createDataFrame([(x,) for x in scores], "score double")
+    chunks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = counts.withColumn("chunk", ev.score_chunk(counts))
+    sizes = [r["count"] for r in placed.groupBy("chunk").count().collect()]
+    assert max(sizes) <= 2 * len(scores) / chunks
+    in_order = [r["chunk"] for r in placed.orderBy(F.col("score").desc()).collect()]
+    assert in_order == sorted(in_order)
+    assert counts.where("score < 0").select(ev.score_chunk(counts.where("score < 0"))).count() == 0

@@ -125,3 +125,10 @@ def test_stored_stage_is_reused_not_recomputed(spark, small_dir, tmp_path):
     counts = {r["stage"]: r["rows"] for r in training.stage_tables(spark, small_dir).collect()}
     assert counts == {r["stage"]: r["rows"] for r in training.stage_tables(spark, small_dir).collect()}
     assert counts["labelled_windows"] == telemetry.labelled_windows(spark, small_dir).count()
+
+
+def test_a_raised_version_rebuilds_the_stage_and_those_after_it(monkeypatch):
+    before = {stage: telemetry.versions_up_to(stage) for stage in telemetry.STAGE_VERSIONS}
+    monkeypatch.setitem(telemetry.STAGE_VERSIONS, "windows", telemetry.STAGE_VERSIONS["windows"] + 1)
+    changed = [stage for stage in before if telemetry.versions_up_to(stage) != before[stage]]
+    assert changed == ["windows", "samples"]
