@@ -13,14 +13,6 @@ from roadlens.schema import ALARM_COLUMNS, SIGNALS
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DecimalType)
 
 
-def nan_as_null(df: DataFrame, columns=None) -> DataFrame:
-    """Replace NaN by NULL in the given (default: all floating) columns."""
-    if columns is None:
-        columns = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    present = [c for c in columns if c in df.columns]
-    return df.withColumns({c: nan_to_null(c) for c in present}) if present else df
-
-
 def trip_key(df: DataFrame, vin: str = "Hased_VIN", counter: str = "TRIP_COUNT") -> DataFrame:
     """Key readings by trip; drop readings without a vehicle or counter.
 
@@ -106,7 +98,6 @@ __all__ = [
     "conform_signals",
     "drop_empty_rows",
     "fill_zero",
-    "nan_as_null",
     "parse_timestamps",
     "require_columns",
     "tag_source",

@@ -66,8 +66,4 @@ def sequence_samples(
     return gathered.select(key, *carry, F.slice(padded, -seq_len, seq_len).alias("x"), "label")
 
 
-def window_lengths(windows: DataFrame, key: str = "new_trip_id") -> DataFrame:
-    return windows.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-
-
-__all__ = ["flatten_samples", "one_hot_turn_signal", "sequence_samples", "window_lengths"]
+__all__ = ["flatten_samples", "one_hot_turn_signal", "sequence_samples"]

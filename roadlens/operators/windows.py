@@ -180,11 +180,6 @@ def latest_rows(df: DataFrame, seq_len: int, key: str = "new_trip_id", time: str
     return df.withColumn("_from_end", F.row_number().over(w)).where(F.col("_from_end") <= seq_len).drop("_from_end")
 
 
-def union_samples(positive: DataFrame, negative: DataFrame) -> DataFrame:
-    """Stack window rows by column name; columns missing on one side become NULL."""
-    return positive.unionByName(negative, allowMissingColumns=True)
-
-
 __all__ = [
     "ANCHOR_SCHEMA",
     "extract_windows",
@@ -194,5 +189,4 @@ __all__ = [
     "negative_windows",
     "positive_windows",
     "trip_positions",
-    "union_samples",
 ]

@@ -178,11 +178,6 @@ def series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return driving_features_in_blocks(filled).select("trip_id", "timestamp", *SIGNALS, *DERIVED_FEATURES)
 
 
-def unfilled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Driving features over the series as it is (no zero filling)."""
-    return driving_features_in_blocks(base_series(spark, data_dir))
-
-
 def turn_signal_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_hot_turn_signal(base_series(spark, data_dir)).select(
         "trip_id", "timestamp", "TNS_0", "TNS_1", "TNS_2", "TNS_3"
