@@ -4,8 +4,9 @@ Four kinds are certain by their form: e-mail addresses, IP addresses, card
 numbers with a valid check digit and international phone numbers. Further
 candidates come from generators that miss little and propose much: secrets,
 written-out addresses, national phone numbers and long numbers. Boosted trees
-score them by their form and by the words before them, and a threshold that
-is calibrated for precision selects which to redact.
+score them by their form and by the words before them, and for each generator
+a threshold that is calibrated for precision on its own candidates selects
+which to redact.
 
 The trees learn from the corpus itself. A candidate is a positive example if
 its form checks out or the text names it (``token = "..."``), and a negative
@@ -140,11 +141,11 @@ def candidates(text: Column) -> Column:
 
 @dataclass
 class BoostedTrees:
-    """Trees of two splits each, fitted to weighted cases, and the score from which spans are redacted."""
+    """Trees of two splits each, fitted to weighted cases, and for each kind the score from which spans are redacted."""
 
     prior: float = 0.0
     trees: list[tuple] = field(default_factory=list)
-    threshold: float = math.inf
+    thresholds: dict[int, float] = field(default_factory=dict)
 
     @staticmethod
     def _leaf(cases: list[tuple], slopes: list[tuple[float, float]]) -> tuple[float, float]:
@@ -191,20 +192,22 @@ class BoostedTrees:
                 p, w = 1 / (1 + math.exp(-model.raw(c))), math.sqrt(c[-2])
                 slopes.append((w * (c[-1] / c[-2] - p), w * p * (1 - p)))
             model.trees.append(model._split(cases, slopes, 2))
-        # From the highest score down, as far as the redacted examples so far are precise enough.
-        seen = right = 0
-        by_score: dict[float, list[int]] = {}
-        for c in cases:
-            x = by_score.setdefault(round(model.raw(c), 9), [0, 0])
-            x[0], x[1] = x[0] + c[-2], x[1] + c[-1]
-        for score in sorted(by_score, reverse=True):
-            seen, right = seen + by_score[score][0], right + by_score[score][1]
-            if right >= precision * seen:
-                model.threshold = score - 1e-6
+        # In each kind from the highest score down, as far as the redacted examples so far are precise enough.
+        for kind in {c[0] for c in cases}:
+            seen = right = 0
+            by_score: dict[float, list[int]] = {}
+            for c in cases:
+                if c[0] == kind:
+                    x = by_score.setdefault(round(model.raw(c), 9), [0, 0])
+                    x[0], x[1] = x[0] + c[-2], x[1] + c[-1]
+            for score in sorted(by_score, reverse=True):
+                seen, right = seen + by_score[score][0], right + by_score[score][1]
+                if right >= precision * seen:
+                    model.thresholds[kind] = score - 1e-6
         return model
 
     def selects(self, candidate: Column) -> Column:
-        """Whether a candidate's score reaches the threshold."""
+        """Whether a candidate's score reaches the threshold of its kind."""
 
         def grown(tree) -> Column:
             if not isinstance(tree, tuple):
@@ -212,12 +215,13 @@ class BoostedTrees:
             k, limit, low, high = tree
             return F.when(candidate[FEATURES[k]] < limit, grown(low)).otherwise(grown(high))
 
-        if math.isinf(self.threshold):
-            return F.lit(False)
+        least = F.lit(math.inf)
+        for kind, threshold in self.thresholds.items():
+            least = F.when(candidate["kind"] == kind, threshold).otherwise(least)
         score = F.lit(self.prior)
         for tree in self.trees:
             score = score + grown(tree)
-        return score >= self.threshold
+        return score >= least
 
 
 def find(documents: DataFrame, text: str = "text", spans: str = "spans", base_spans: str = "base_spans") -> DataFrame:

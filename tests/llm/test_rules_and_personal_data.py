@@ -62,3 +62,11 @@ def test_certain_spans_and_redaction(spark):
     clean = {r.text for r in personal_data.redact(documents(spark, texts)).collect()}
     assert "é😀 mail [email], [email][email] and @a.b" in clean
     assert personal_data.find(documents(spark).limit(0)).collect() == []
+
+
+def test_certain_matches_do_not_loosen_the_generators(spark):
+    unnamed = ["see 0123456789abcdef0123456789abcdef01234567", "the-7-best-ways-to-cook-rice", "page 89abcdef0123456789abcdef0123456789abcdef"]
+    named = [f'token = "{i:02}23456789abcdef0123456789abcdef01234567"' for i in range(5)]
+    texts = [*unnamed, *named, *(f"from a{i}@b.org" for i in range(400))]
+    rows = personal_data.find(documents(spark, texts).withColumn("copy", F.col("text"))).collect()
+    assert {r.copy for r in rows if any(s.kind == "secret" for s in r.spans)} == set(named)
