@@ -53,28 +53,40 @@ def _bits(key: Column, level: int, size: int) -> list[Column]:
 
 @dataclass
 class BloomFilter:
-    """A filter as bytes that travel with the query's plan."""
+    """A filter as bytes that travel with the query's plan.
+
+    Where the keys need more than :data:`MAX_FILTER_BYTES`, a hash deals them to several parts of ``size`` bits.
+    """
 
     level: int
     size: int
-    data: bytes
+    parts: list[bytes]
+
+    @staticmethod
+    def _part(key: Column, level: int, parts: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(-1 - level), key), F.lit(parts))
 
     @classmethod
     def of(cls, keys: DataFrame, level: int, count: int) -> BloomFilter:
-        size = max(64, count * BITS_PER_KEY)
-        if size > 8 * MAX_FILTER_BYTES:
-            raise ValueError(f"{count} listed keys need a filter of over {MAX_FILTER_BYTES} bytes; split the list")
-        places = keys.select(F.explode(F.array(*_bits(F.col("key"), level, size))).alias("at"))
-        filled = places.groupBy((F.col("at") / 8).cast("int").alias("byte")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), (F.col("at") % 8).cast("int"))).alias("bits"))
-        data = bytearray(-(-size // 8))
-        for row in filled.collect():
-            data[row.byte] = row.bits
-        return cls(level, size, bytes(data))
+        n = max(1, -(-count * BITS_PER_KEY // (8 * MAX_FILTER_BYTES)))
+        size = max(64, -(-count // n) * BITS_PER_KEY)
+        parts = []
+        for part in range(n):
+            own = keys if n == 1 else keys.where(cls._part(F.col("key"), level, n) == part)
+            places = own.select(F.explode(F.array(*_bits(F.col("key"), level, size))).alias("at"))
+            filled = places.groupBy((F.col("at") / 8).cast("int").alias("byte")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), (F.col("at") % 8).cast("int"))).alias("bits"))
+            data = bytearray(-(-size // 8))
+            for row in filled.collect():
+                data[row.byte] = row.bits
+            parts.append(bytes(data))
+        return cls(level, size, parts)
 
     def contains(self, key: Column) -> Column:
-        found = F.lit(True)
+        found, data = F.lit(True), F.lit(self.parts[0])
+        for k, part in enumerate(self.parts[1:], 1):
+            data = F.when(self._part(key, self.level, len(self.parts)) == k, F.lit(part)).otherwise(data)
         for at in _bits(key, self.level, self.size):
-            byte = F.conv(F.hex(F.substring(F.lit(self.data), (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+            byte = F.conv(F.hex(F.substring(data, (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
             found = found & (F.call_function("shiftright", byte, (at % 8).cast("int")).bitwiseAND(F.lit(1)) == 1)
         return found
 

@@ -45,3 +45,12 @@ def test_cascade_is_exact_over_its_universe(spark, monkeypatch):
     assert len(cascade.filters) > 2
     found = universe.where(cascade.contains(universe["key"])).collect()
     assert {int(r.key) for r in found} == set(range(0, 3000, 7))
+
+
+def test_large_levels_are_split(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "MAX_FILTER_BYTES", 256)
+    universe = spark.range(3000).selectExpr("cast(id as string) as key")
+    cascade = url_filter.Cascade.build(universe.where("key % 7 = 0"), universe)
+    assert len(cascade.filters[0].parts) == 3
+    found = universe.where(cascade.contains(universe["key"])).collect()
+    assert {int(r.key) for r in found} == set(range(0, 3000, 7))
