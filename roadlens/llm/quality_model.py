@@ -43,13 +43,15 @@ def passage_features(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     row = np.repeat(np.arange(n), lengths)
     single = np.bincount(row * 256 + data, minlength=n * 256).reshape(n, 256)
     code = data[:-1].astype(np.int64) * 257 + data[1:]
-    pair = np.bincount(row[1:] * PAIR_BUCKETS + (code * 40503 >> 7) % PAIR_BUCKETS, minlength=n * PAIR_BUCKETS).reshape(n, PAIR_BUCKETS)
+    inside = row[:-1] == row[1:]  # what crosses into the next passage belongs to neither
+    pair = np.bincount((row[1:] * PAIR_BUCKETS + (code * 40503 >> 7) % PAIR_BUCKETS)[inside], minlength=n * PAIR_BUCKETS).reshape(n, PAIR_BUCKETS)
     size = np.maximum(lengths, 1)[:, None]
     # Five bytes as one hash, of which each bucket is counted once: repeated text fills few buckets.
     wide = (code[:-3] * 66049 + code[2:-1]) * 0x9E3779B1 + data[4:] if len(data) > 4 else code[:0]
     filled = np.zeros((n, 1024), bool)
-    filled[row[len(row) - len(wide) :], (wide >> 9) % 1024] = True
-    spread = filled.sum(axis=1, keepdims=True) / (1024 * -np.expm1(-size / 1024))
+    inside = row[:-4] == row[4:]
+    filled[row[4:][inside], (wide[inside] >> 9) % 1024] = True
+    spread = filled.sum(axis=1, keepdims=True) / (1024 * -np.expm1(-np.maximum(size - 4, 1) / 1024))
     return np.hstack([np.sqrt(single / size), np.sqrt(pair / size), np.log1p(size) / 8, spread]).astype(np.float32)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from odd_texts import documents
 
@@ -41,3 +42,11 @@ def test_language(spark, rows):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?"), (4, "ungein"), (4, "ungein")], "doc_id long, text string")
     assert [r.language for r in language_id.predict(odd, model).orderBy("doc_id").collect()] == ["und", "und", "und", "bb", "bb"]
     assert {r.language for r in language_id.predict(odd, language_id.fit(rows.limit(0))).collect()} == {"und"}
+
+
+def test_passage_features_do_not_depend_on_what_stands_before():
+    texts = [b"short", b"", b"x", b"abcdabcdabcd", b"four", b"no", b"the last one"]
+    starts = np.cumsum([0, *map(len, texts[:-1])])
+    together = quality_model.passage_features(np.frombuffer(b"".join(texts), np.uint8), starts)
+    alone = [quality_model.passage_features(np.frombuffer(t, np.uint8), np.zeros(1, np.int64)) for t in texts]
+    assert np.array_equal(together, np.concatenate(alone))
