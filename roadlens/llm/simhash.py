@@ -32,7 +32,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from roadlens.llm.common import read_columns, text_blocks, written
 
@@ -222,13 +221,12 @@ def groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
 def first_of_each_group(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``documents`` with one document of each group: the one with the smallest id.
 
-    Of rows that repeat an id one stays. Documents without an id all stay.
+    Ids may repeat or be missing: of equal ids the smallest hash of the text
+    decides, and a document without an id stays only if its whole group has none.
     """
-    named = F.col(doc_id).isNotNull()
-    kept = groups(documents, doc_id, text, shingle, max_bits).where("doc_id = component_id").select(F.col("component_id").alias(doc_id)).distinct()
-    once = Window.partitionBy(doc_id).orderBy(doc_id)
-    rows = documents.where(named).join(kept, doc_id, "left_semi").withColumn("_row", F.row_number().over(once)).where("_row = 1").drop("_row")
-    return rows.select(*[F.col(f"`{c}`") for c in documents.columns]).unionByName(documents.where(~named))
+    rows = documents.withColumn("_row", F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.md5(F.col(text).cast("binary")).alias("hash")))
+    kept = groups(rows, "_row", text, shingle, max_bits).select(F.col("component_id").alias("_row")).distinct()
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

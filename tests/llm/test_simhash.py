@@ -87,5 +87,12 @@ def test_one_document_of_each_group_stays(spark):
     assert {r.doc_id for r in kept.collect()} == {0, 2, 4, None}
 
 
+def test_one_document_stays_where_ids_repeat_or_are_missing(spark):
+    one, two, three = "a b c d e f g", "other words stand here", "and a third text of its own"
+    rows = spark.createDataFrame([(1, one), (1, two), (2, two), (1, one), (None, one), (None, three), (None, three)], "doc_id long, text string")
+    kept = simhash.first_of_each_group(rows).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(one, 1), (three, None), (two, 1)]
+
+
 def test_empty_table(spark):
     assert simhash.groups(documents(spark).limit(0)).collect() == []
