@@ -15,5 +15,8 @@ out, columns and thresholds as parameters) and a thin job of
 ``simhash``               near-duplicate documents by SimHash fingerprints
 ``token_files``           token ids as Huffman-coded files
 ``personal_data``         find and redact personal data
+``main_text``             the main text of web pages
+``source_audit``          how far sources diverge in their words
+``clustering``            exact clustering of embeddings
 ========================  ====================================================
 """
