@@ -28,8 +28,9 @@ def read_vdp_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_pcs_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alarm-capture log, with only those alarm columns that its files hold."""
-    held = spark.read.parquet(table_path(data_dir, "pcs_log")).columns
+    """The alarm-capture log, with those alarm columns that any of its files holds."""
+    every_file = spark.read.option("mergeSchema", True).option("ignoreCorruptFiles", True)
+    held = every_file.parquet(table_path(data_dir, "pcs_log")).columns
     return read_table(spark, data_dir, "pcs_log").drop(*[c for c in ALARM_COLUMNS if c not in held])
 
 

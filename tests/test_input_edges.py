@@ -38,6 +38,20 @@ def test_brake_assist_stands_in_for_a_missing_alarm_column(spark, small_dir, out
     assert telemetry.positive_anchors(spark, out_dir).count() > 0
 
 
+def test_files_with_and_without_the_alarm_column(spark, small_dir, out_dir):
+    log = spark.read.parquet(f"{small_dir}/pcs_log.parquet")
+    late = F.crc32("Hased_VIN") % 2 == 0
+    for name, lacking in (("a_first", late), ("b_first", ~late)):
+        target = f"{out_dir}/{name}/pcs_log.parquet"
+        log.where(lacking).drop("PCSALM").coalesce(1).write.parquet(target)
+        log.where(~lacking).coalesce(1).write.mode("append").parquet(target)
+        whole = log.withColumn("PCSALM", F.when(~lacking, F.col("PCSALM")))
+        whole.write.parquet(f"{out_dir}/{name}_whole/pcs_log.parquet")
+        found, expected = (telemetry.alarm_labels(spark, f"{out_dir}/{d}") for d in (name, f"{name}_whole"))
+        assert found.where("truth_label = 1").count() > 0
+        assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
+
+
 def test_no_tree_nodes_give_no_features(spark):
     assert load_tree_model(spark.createDataFrame([], TABLE_SCHEMAS["tree_nodes"]))[1] == []
 

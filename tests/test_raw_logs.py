@@ -87,3 +87,42 @@ def test_corrupt_table_is_skipped_and_reported(spark, small_dir, tmp_path):
     found = raw_logs.scan_sources(spark, [("vdp", f"{small_dir}/vdp_log.parquet"), ("pcs", str(broken))])
     assert [path for path, _ in found.skipped] == [str(broken)]
     assert found.readings.select("log").distinct().collect() == [("vdp",)]
+
+
+def test_damaged_file_beside_sound_ones(spark, small_dir, tmp_path):
+    folder, log = str(tmp_path / "vdp log.parquet"), spark.read.parquet(f"{small_dir}/vdp_log.parquet")
+    log.repartition(3).write.parquet(folder)
+    log.limit(0).write.mode("append").parquet(folder)
+    with open(f"{folder}/part-x.parquet", "wb") as f:
+        f.write(b"PAR1 made up for the test, not a table")
+    found = raw_logs.scan_sources(spark, [("vdp", folder)])
+    assert [os.path.basename(path) for path, _ in found.skipped] == ["part-x.parquet"]
+    assert found.readings.count() == log.count()
+
+
+def quoted(header, rows, mark=""):
+    lines = [",".join('"' + str(v).replace('"', '""') + '"' for v in r) for r in [header, *rows]]
+    return gzip.compress((mark + "\r\n".join(lines)).encode())
+
+
+def test_quotes_and_byte_order_marks_lose_nothing(spark, tmp_path):
+    header = ["NOTE", *VDP_COLS]
+    rows = [[note, *row("v1", 1, "2025-03-03 08:00:00", i, VDP_COLS)] for i, note in enumerate(["a, b", 'say ""', "two\nlines", ""])]
+    folder = tmp_path / "raw_data" / "vdp"
+    folder.mkdir(parents=True)
+    (folder / "quoted.csv.gz").write_bytes(quoted(header, rows))
+    (folder / "marked file.csv.gz").write_bytes(quoted(header, rows, "\ufeff"))
+    (folder / "first marked.csv.gz").write_bytes(quoted(VDP_COLS, [r[1:] for r in rows], "\ufeff"))
+    (folder / "open quote.csv.gz").write_bytes(gzip.compress((",".join(VDP_COLS) + '\n"v2,1\nv2,1\n').encode()))
+    readings, skipped = raw_logs.read_raw_logs(spark, str(tmp_path), ["vdp"], [])
+    assert sorted(r.SP1 for r in readings.where("Hased_VIN = 'v1'").collect()) == [0, 0, 0, 1, 1, 1, 2, 2, 2, 3, 3, 3]
+    assert [os.path.basename(r["path"]) for r in skipped.collect()] == ["open quote.csv.gz"]
+
+
+def test_lines_come_before_the_end_of_a_file_is_read(tmp_path):
+    path = tmp_path / "long.csv.gz"
+    write_gz(str(path), VDP_COLS, [row("v1", 1, f"2025-03-03 08:00:00.{i:06}", hash(str(i)), VDP_COLS) for i in range(20_000)])
+    file = raw_logs._opened(f"file:{path}", None)
+    lines = raw_logs._lines(file)
+    assert next(lines) == VDP_COLS and next(lines)[0] == "v1"
+    assert len(file.read()) > path.stat().st_size / 2
