@@ -332,3 +332,71 @@ def driving_features_in_blocks(
         out = out.withColumn(position, (F.col("_before_b") + index - F.col("_halo_b")).cast("int"))
     helpers = ["_block", "_halo", "_carry", "_trip_start", "_halo_n", "_n_before", "_carry_b", "_start_b", "_halo_b", "_before_b"]
     return out.where(F.col("_halo") == 0).drop(*helpers)
+
+
+# ---------------------------------------------------------------- windows of long trips
+
+
+def _slow(threshold: float) -> Column:
+    return F.col("SP1").isNull() | ~(F.col("SP1") >= threshold)
+
+
+def _block_index(blocked: DataFrame, bk: list[str], time: str, threshold: float) -> DataFrame:
+    """One row per block of a trip: its rows, those before it, those up to the last slow one before it, and the trip's start."""
+    place = F.row_number().over(Window.partitionBy(*bk).orderBy(time))
+    narrow = blocked.select(*bk, time, "SP1").withColumn("_place", place)
+    index = narrow.groupBy(*bk).agg(
+        F.max("_place").alias("_n"), F.max(F.when(_slow(threshold), F.col("_place"))).alias("_slow_place"), F.min(time).alias("_start")
+    )
+    through = Window.partitionBy(*bk[:-1]).orderBy(bk[-1]).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*bk[:-1]).orderBy(bk[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    index = index.withColumns({"_before": F.sum("_n").over(through) - F.col("_n"), "_trip_start": F.min("_start").over(through)})
+    slow_before = F.coalesce(F.max(F.col("_before") + F.col("_slow_place")).over(before), F.lit(0))
+    return index.select(*bk, "_n", "_before", "_trip_start", slow_before.alias("_slow_before"))
+
+
+def window_features(
+    rows: DataFrame,
+    windows: DataFrame,
+    with_features: bool = True,
+    key: str = "trip_id",
+    time: str = "timestamp",
+    block_seconds: int = BLOCK_SECONDS,
+    threshold: float = SPEED_THRESHOLD_KMH,
+) -> DataFrame:
+    """The rows of every window, with ``pos`` and all driving features.
+
+    ``windows`` has the trip, ``new_trip_id``, ``label`` and the positions ``start``
+    to ``anchor``. An index of each trip's time blocks tells which blocks a window
+    touches, and what its rows need to know of the trip before: its start and the
+    last slow row. Features are computed for the rows of windows and the 9 rows before
+    each, and equal those of :func:`driving_features` over the whole trip.
+    """
+    bk = [key, "_block"]
+    halo = HALO_ROWS if with_features else 0
+    blocked = rows.withColumn("_block", _block_of(time, block_seconds))
+    first = F.greatest(F.col("start") - halo, F.lit(0)).alias("_first")
+    wanted = windows.select(key, "new_trip_id", "label", "start", "anchor", first)
+    touched = wanted.join(_block_index(blocked, bk, time, threshold), key).where("_before <= anchor AND _before + _n > _first")
+    in_block = Window.partitionBy(*bk).orderBy(time)
+    places = {"_place": F.row_number().over(in_block)}
+    if with_features:
+        so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+        places["_slow_place"] = F.max(F.when(_slow(threshold), F.row_number().over(in_block))).over(so_far)
+    position = (F.col("_before") + F.col("_place") - 1).cast("int")
+    cut = blocked.withColumns(places).join(touched, bk).withColumn("pos", position).where("pos BETWEEN _first AND anchor")
+    if with_features:
+        since = F.col("pos") + 1 - F.coalesce(F.col("_before") + F.col("_slow_place"), F.col("_slow_before"))
+        cut = cut.withColumns(
+            {
+                "times": seconds_between(F.col("_trip_start"), F.col(time)),
+                "max_speed_continuous_above_130": F.when(_slow(threshold), F.lit(0)).otherwise(since).cast("double"),
+            }
+        )
+        of_window = {"keys": ["new_trip_id"], "time": time, "order": [F.col("pos")]}
+        for feature in (
+            sudden_acceleration_rate, harsh_brake_rate, rolling_speed, lane_change_count, time_to_collision, unsignalled_lane_change, unsteady_driving,
+        ):
+            cut = feature(cut, **of_window)
+        cut = cut.where("pos >= start")
+    return cut.drop("_block", "_first", "_n", "_before", "_trip_start", "_slow_before", *places)

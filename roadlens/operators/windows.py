@@ -1,35 +1,22 @@
-"""Labelled windows: positions in trips, anchors, and the rows they cut.
+"""Labelled windows: their anchors, and cutting rows from their ends.
 
 A window is the run of a trip's rows ending at an anchor position ``p``:
 rows ``max(0, p - W - K)`` to ``p``. Windows are described by one small row
-each (trip, start, anchor, label) and expanded to their at most W + K + 1
-positions; the rows are attached by an equi join on (trip, position), so
-no row is paired with windows it does not belong to and the rows of one
-long trip spread over many tasks.
+each (trip, start, anchor, label); ``features.window_features`` attaches the rows.
 """
 
 from __future__ import annotations
 
-import hashlib
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens import store
 from roadlens.functions.columns import md5_order
-from roadlens.functions.shipping import ship_with_tasks
 from roadlens.schema import NUM_NEGATIVE_SAMPLES, SKIP_WINDOW_SIZE, WINDOW_SIZE
 
-ship_with_tasks(__name__)
-
-ANCHOR_SCHEMA = "new_trip_id string, trip_id string, start int, anchor int, label int"
-
-
-def trip_positions(df: DataFrame, key: str = "trip_id", time: str = "timestamp") -> DataFrame:
-    """Add ``pos``: the 0-based rank of each row within its trip by time."""
-    w = Window.partitionBy(key).orderBy(time)
-    return df.withColumn("pos", (F.row_number().over(w) - 1).cast("int"))
+# Positions of a trip that one task chooses among, and the rounds of choosing in one pass.
+BLOCK_POSITIONS = 8_192
+ROUNDS_AT_ONCE = 8
 
 
 def window_id(trip, start, anchor):
@@ -47,19 +34,6 @@ def _anchor_rows(df: DataFrame, anchor_col: str, label: int, window_size: int, s
     )
 
 
-def positive_windows(
-    positioned: DataFrame, window_size: int = WINDOW_SIZE, skip: int = SKIP_WINDOW_SIZE, label_col: str = "truth_label"
-) -> DataFrame:
-    """One label-1 window per trip, anchored at its first row with alarm exactly 1.
-
-    A trip whose first alarm comes before position ``window_size`` yields
-    nothing; later alarms are not tried.
-    """
-    first = positioned.groupBy("trip_id").agg(F.min(F.when(F.col(label_col) == 1, F.col("pos"))).alias("p"))
-    first = first.where(F.col("p") >= window_size)
-    return _anchor_rows(first, "p", 1, window_size, skip)
-
-
 def positive_windows_by_time(
     rows: DataFrame,
     window_size: int = WINDOW_SIZE,
@@ -67,8 +41,10 @@ def positive_windows_by_time(
     label_col: str = "truth_label",
     time: str = "timestamp",
 ) -> DataFrame:
-    """:func:`positive_windows` from unpositioned rows (timestamps unique per trip).
+    """One label-1 window per trip, anchored at its first row with alarm exactly 1.
 
+    A trip whose first alarm comes before position ``window_size`` yields
+    nothing; later alarms are not tried. Timestamps are unique per trip.
     The position of a trip's first alarm is the number of its rows before
     that alarm's time, so it is two aggregates and a join with a one-row-per
     -trip table; no ordering of a trip's rows is needed.
@@ -82,53 +58,60 @@ def positive_windows_by_time(
     return _anchor_rows(before.where(F.col("p") >= window_size), "p", 1, window_size, skip)
 
 
-def _greedy_anchors(trip: str, n: int, window_size: int) -> list[int]:
-    """Spaced random anchors of one trip of ``n`` rows.
+def _choice_rounds(rows: DataFrame, reach: int, rounds: int) -> DataFrame:
+    """Rounds of the spaced choice within blocks of (trip, ``_block``) positions.
 
-    Candidates ``window_size + 1 .. n - 1`` are visited in ascending MD5 of
-    ``trip:pos``; a candidate is accepted if it lies at least
-    ``window_size + 2`` rows from every accepted one, until
-    ``(n - window_size - 1) // (window_size + 1)`` are accepted. Linear in
-    ``n`` after the sort, using a blocked-position mask.
+    A position with the lowest draw of all open ones within ``reach`` is taken, and the
+    others within ``reach`` of it are dropped. What a round decides about a row depends on rows
+    up to twice ``reach`` away, so a block needs that many more at each end for each round.
     """
-    lowest = window_size + 1
-    wanted = (n - lowest) // (window_size + 1)
-    if wanted <= 0:
-        return []
-    positions = np.arange(lowest, n)
-    digests = np.array([hashlib.md5(f"{trip}:{p}".encode()).hexdigest() for p in positions])
-    order = positions[np.argsort(digests, kind="stable")]
-    blocked = np.zeros(n + 1, dtype=bool)
-    spacing = window_size + 2
-    accepted = []
-    for p in order:
-        if blocked[p]:
-            continue
-        accepted.append(int(p))
-        blocked[max(0, p - spacing + 1) : min(n, p + spacing)] = True
-        if len(accepted) >= wanted:
-            break
-    return accepted
+    near = Window.partitionBy("trip_id", "_block").orderBy("pos").rangeBetween(-reach, reach)
+    rows = rows.withColumn("taken", F.lit(False))
+    for _ in range(rounds):
+        lowest = F.min(F.when(~F.col("taken"), F.col("draw"))).over(near)
+        rows = rows.withColumn("taken", F.col("taken") | (F.col("draw") == lowest))
+        rows = rows.withColumn("_beaten", F.max("taken").over(near)).where("taken OR NOT _beaten").drop("_beaten")
+    return rows
 
 
-def negative_anchor_candidates(trip_sizes: DataFrame, window_size: int = WINDOW_SIZE) -> DataFrame:
-    """Accepted anchors of every trip, from a table of (trip_id, n).
+def spaced_anchors(
+    trip_sizes: DataFrame, window_size: int = WINDOW_SIZE, block: int = BLOCK_POSITIONS, rounds: int = ROUNDS_AT_ONCE
+) -> DataFrame:
+    """Spaced random anchors of every trip of (trip_id, n).
 
-    The greedy choice is sequential within a trip, so it runs in pandas on
-    each partition of the trip table; its input per trip is two values and
-    its work is O(n log n), bounded by the trip's length in seconds.
+    The result is that of visiting positions ``window_size + 1 .. n - 1`` in ascending
+    MD5 of ``trip:pos`` and accepting each that lies at least ``window_size + 2`` rows
+    from every accepted one, until ``(n - window_size - 1) // (window_size + 1)`` are
+    accepted. A position that precedes all its neighbours is accepted whatever happens
+    elsewhere, so blocks of a trip are decided side by side.
     """
-
-    def pick(batches):
-        for pdf in batches:
-            trips, anchors = [], []
-            for trip, n in zip(pdf["trip_id"], pdf["n"]):
-                for p in _greedy_anchors(trip, int(n), window_size):
-                    trips.append(trip)
-                    anchors.append(p)
-            yield pd.DataFrame({"trip_id": pd.Series(trips, dtype=object), "anchor": pd.Series(anchors, dtype="int32")})
-
-    return trip_sizes.select("trip_id", F.col("n").cast("long")).mapInPandas(pick, "trip_id string, anchor int")
+    lowest, reach = window_size + 1, window_size + 1
+    halo = 2 * reach * rounds
+    sizes = trip_sizes.select("trip_id", F.col("n").cast("int").alias("n")).where(F.col("n") >= lowest + window_size + 1)
+    blocks = sizes.select("trip_id", "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(block))).alias("_from"))
+    blocks = blocks.withColumn("_block", (F.col("_from") / block).cast("int")).repartition("trip_id", "_block")
+    first = F.greatest(F.col("_from") - halo, F.lit(lowest))
+    last = F.least(F.col("_from") + block - 1 + halo, F.col("n") - 1)
+    draw = md5_order(F.col("trip_id"), ":", F.col("pos")).alias("draw")
+    places = blocks.where(first <= last).select("trip_id", "n", "_block", F.explode(F.sequence(first, last)).alias("pos"))
+    rows, accepted = places.select("*", draw), None
+    own = (F.col("pos") / block).cast("int")
+    while True:
+        decided = store.checkpointed(_choice_rounds(rows, reach, rounds).where(F.col("_block") == own))
+        taken = decided.where("taken").select("trip_id", "n", "pos", "draw")
+        accepted = taken if accepted is None else accepted.unionByName(taken)
+        still_open = decided.where("NOT taken")
+        if still_open.isEmpty():
+            break
+        # The few positions left are out of reach of all taken ones; each joins the blocks it may matter to.
+        around = F.sequence(((F.col("pos") - halo) / block).cast("int"), ((F.col("pos") + halo) / block).cast("int"))
+        rows = still_open.drop("taken", "_block").withColumn("_block", F.explode(around))
+    # The limit is below what fits only in trips of less than window_size squared rows or so.
+    fitting = F.ceil((F.col("n") - lowest) / (window_size + 2))
+    limit = F.floor((F.col("n") - lowest) / (window_size + 1))
+    order = F.row_number().over(Window.partitionBy("trip_id").orderBy("draw"))
+    short = accepted.where(fitting > limit).withColumn("_place", order).where(F.col("_place") <= limit)
+    return accepted.where(fitting <= limit).unionByName(short.drop("_place")).select("trip_id", F.col("pos").alias("anchor"))
 
 
 def negative_windows(
@@ -142,7 +125,7 @@ def negative_windows(
     Of the accepted anchors, those with the smallest MD5 of
     ``keep:trip:pos`` are kept.
     """
-    accepted = negative_anchor_candidates(trip_sizes, window_size)
+    accepted = spaced_anchors(trip_sizes, window_size)
     rank = F.row_number().over(
         Window.partitionBy("trip_id").orderBy(md5_order("keep:", F.col("trip_id"), ":", F.col("anchor")))
     )
@@ -150,24 +133,6 @@ def negative_windows(
     return _anchor_rows(kept, "anchor", 0, window_size, skip)
 
 
-def extract_windows(rows: DataFrame, anchors: DataFrame, key: str = "trip_id") -> DataFrame:
-    """Rows of every window: the trip's rows at positions ``start..anchor``.
-
-    ``rows`` carries ``pos``; ``anchors`` one row per window. Each window is
-    expanded to its positions (at most W + K + 1 of them) and meets the rows
-    by an equi join on (trip, position), so the rows of one long trip are
-    spread over many tasks instead of meeting all its windows in one.
-    """
-    wanted = anchors.select(
-        key,
-        "new_trip_id",
-        "label",
-        "anchor",
-        F.explode(F.sequence(F.col("start"), F.col("anchor"))).alias("pos"),
-    )
-    return rows.join(wanted, [key, "pos"], "inner")
-
-
 def leakage_cut(df: DataFrame, skip_times: int, key: str = "new_trip_id", time: str = "timestamp") -> DataFrame:
     """Drop each window's last ``skip_times + 1`` rows by time."""
     w = Window.partitionBy(key).orderBy(F.col(time).desc())
@@ -178,15 +143,3 @@ def latest_rows(df: DataFrame, seq_len: int, key: str = "new_trip_id", time: str
     """Keep each window's last ``seq_len`` rows by time."""
     w = Window.partitionBy(key).orderBy(F.col(time).desc())
     return df.withColumn("_from_end", F.row_number().over(w)).where(F.col("_from_end") <= seq_len).drop("_from_end")
-
-
-__all__ = [
-    "ANCHOR_SCHEMA",
-    "extract_windows",
-    "latest_rows",
-    "leakage_cut",
-    "negative_anchor_candidates",
-    "negative_windows",
-    "positive_windows",
-    "trip_positions",
-]

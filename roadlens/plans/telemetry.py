@@ -24,16 +24,11 @@ from roadlens.operators.clean import (
     tag_source,
     trip_key,
 )
-from roadlens.operators.features import driving_features_in_blocks
+from roadlens.operators.features import driving_features_in_blocks, window_features
 from roadlens.operators.resample import fill_gaps, resample
 from roadlens.operators.sampling import TooFewTripsError, balance_trips, stratified_split
 from roadlens.operators.samples import flatten_samples, one_hot_turn_signal, sequence_samples
-from roadlens.operators.windows import (
-    extract_windows,
-    leakage_cut,
-    negative_windows,
-    positive_windows_by_time,
-)
+from roadlens.operators.windows import leakage_cut, negative_windows, positive_windows_by_time
 from roadlens.schema import (
     ALARM_COLUMNS,
     DERIVED_FEATURES,
@@ -191,23 +186,24 @@ def turn_signal_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 class WindowPlan:
     """The trip-level decisions of a labelled-window run, all lazy except two counts."""
 
-    rows: DataFrame  # kept trips' rows: tagged, filled, positioned (and with features)
-    alarm_trips: DataFrame  # trip_id of alarm-capture trips with an alarm
+    alarm_rows: DataFrame  # seconds of alarm-capture trips with an alarm: tagged, filled, labelled
+    gen_rows: DataFrame  # seconds of balanced ordinary trips: tagged, filled
     kept_gen: DataFrame  # trip_id of balanced ordinary trips
-    positives: DataFrame  # anchors, label 1
-    negatives: DataFrame  # anchors, label 0
     split: DataFrame  # trip_id, source, split
+    params: WindowParams
+
+    # Anchors need only counts of rows, so they come from aggregates.
 
+    def positives(self) -> DataFrame:
+        return positive_windows_by_time(self.alarm_rows, self.params.window_size, self.params.skip_window_size)
 
-def plan_windows(
-    gen_series: DataFrame, pcs_series: DataFrame, params: WindowParams = DEFAULT_PARAMS, with_features: bool = True
-) -> WindowPlan:
-    """Choose trips, anchors and splits for labelled windows.
+    def negatives(self) -> DataFrame:
+        sizes = self.gen_rows.groupBy("trip_id").agg(F.count(F.lit(1)).alias("n"))
+        return negative_windows(sizes, self.params.num_negative_samples, self.params.window_size, self.params.skip_window_size)
 
-    Alarm trips and the balanced ordinary trips are chosen on the trip
-    table first, so positions and features are computed only for the
-    trips that can yield windows.
-    """
+
+def plan_windows(gen_series: DataFrame, pcs_series: DataFrame, params: WindowParams = DEFAULT_PARAMS) -> WindowPlan:
+    """Choose the trips and splits for labelled windows, on the trip table alone."""
     pcs = alarm_label(fill_zero(tag_source(pcs_series, "pcs")))
     gen = fill_zero(tag_source(gen_series, "gen"))
     alarm_trips = pcs.where(F.col("truth_label") == 1).select("trip_id").distinct()
@@ -221,23 +217,16 @@ def plan_windows(
     kept_gen = balance_trips(gen_trips, wanted, params.seed, available=counts.get("gen", 0))
     alarm_rows = pcs.join(alarm_trips, "trip_id", "left_semi")
     gen_rows = gen.join(kept_gen, "trip_id", "left_semi")
-    rows = driving_features_in_blocks(alarm_rows.unionByName(gen_rows, allowMissingColumns=True), position="pos")
-    if not with_features:
-        rows = rows.drop(*DERIVED_FEATURES)
-    # Anchors need only counts, so they come from aggregates over the rows
-    # before the features; the featured rows are read once, by the cut.
-    positives = positive_windows_by_time(alarm_rows, params.window_size, params.skip_window_size)
-    sizes = gen_rows.groupBy("trip_id").agg(F.count(F.lit(1)).alias("n"))
-    negatives = negative_windows(sizes, params.num_negative_samples, params.window_size, params.skip_window_size)
     trips = alarm_trips.withColumn("source", F.lit("pcs")).unionByName(kept_gen.withColumn("source", F.lit("gen")))
     split = stratified_split(trips, params.test_share, params.seed, counts={"pcs": wanted, "gen": wanted})
-    return WindowPlan(rows, alarm_trips, kept_gen, positives, negatives, split)
+    return WindowPlan(alarm_rows, gen_rows, kept_gen, split, params)
 
 
-def cut_windows(plan: WindowPlan) -> DataFrame:
+def cut_windows(plan: WindowPlan, with_features: bool = True) -> DataFrame:
     """Rows of every chosen window, with its label and its trip's split."""
-    anchors = plan.positives.unionByName(plan.negatives)
-    cut = extract_windows(plan.rows, anchors)
+    anchors = plan.positives().unionByName(plan.negatives())
+    rows = plan.alarm_rows.unionByName(plan.gen_rows, allowMissingColumns=True)
+    cut = window_features(rows, anchors, with_features)
     return cut.join(plan.split.select("trip_id", "split"), "trip_id", "inner")
 
 
@@ -261,7 +250,7 @@ def _cut_rows(gen: DataFrame, pcs: DataFrame, params: WindowParams, with_feature
     """Labelled windows of two clean series, with the internal ``pos`` and ``anchor`` columns."""
     features = DERIVED_FEATURES if with_features else ()
     ids = [c for c in WINDOW_COLUMNS if c not in (*SIGNALS, *DERIVED_FEATURES)]
-    return cut_windows(plan_windows(gen, pcs, params, with_features)).select(*ids, "pos", "anchor", *SIGNALS, *features)
+    return cut_windows(plan_windows(gen, pcs, params), with_features).select(*ids, "pos", "anchor", *SIGNALS, *features)
 
 
 def window_rows(
@@ -277,7 +266,7 @@ def labelled_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_plan(spark: SparkSession, data_dir: str, params: WindowParams = DEFAULT_PARAMS) -> WindowPlan:
-    return plan_windows(base_series(spark, data_dir), pcs_base_series(spark, data_dir), params, with_features=False)
+    return plan_windows(base_series(spark, data_dir), pcs_base_series(spark, data_dir), params)
 
 
 def balanced_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +285,7 @@ def positive_anchors(spark: SparkSession, data_dir: str, params: WindowParams =
 
 
 def negative_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return window_plan(spark, data_dir).negatives
+    return window_plan(spark, data_dir).negatives()
 
 
 def window_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,8 +359,8 @@ def pre_alarm_profile(spark: SparkSession, data_dir: str, params: WindowParams =
     """One flat feature row per alarm trip describing the driving before its first alarm."""
     pcs = alarm_label(fill_zero(tag_source(pcs_base_series(spark, data_dir), "pcs")))
     alarmed = pcs.where(F.col("truth_label") == 1).select("trip_id").distinct()
-    rows = driving_features_in_blocks(pcs.join(alarmed, "trip_id", "left_semi"), position="pos")
-    anchors = positive_windows_by_time(pcs.join(alarmed, "trip_id", "left_semi"), params.window_size, params.skip_window_size)
-    cut = fill_zero(leakage_cut(extract_windows(rows, anchors), TRAIN_SKIP_TIMES))
+    rows = pcs.join(alarmed, "trip_id", "left_semi")
+    anchors = positive_windows_by_time(rows, params.window_size, params.skip_window_size)
+    cut = fill_zero(leakage_cut(window_features(rows, anchors), TRAIN_SKIP_TIMES))
     flat = flatten_samples(cut, SEQ_LEN)
     return flat.select("new_trip_id", "original_trip_id", *FLAT_FEATURES, "label")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from helpers import column, rounded, series
+from helpers import T0, column, rounded, series
 from roadlens.operators import features as fx
 
 
@@ -105,12 +108,7 @@ def test_features_independent_of_partitioning(spark, partitions):
     assert base == shuffled
 
 
-@pytest.mark.parametrize("block_seconds", [3, 7, 60])
-def test_block_wise_features_equal_whole_trip_features(spark, block_seconds):
-    import datetime as dt
-
-    from helpers import T0
-
+def fast_and_slow_trips(spark):
     rows = []
     # a trip with gaps of several blocks, fast stretches across block edges and nulls
     seconds = [0, 1, 2, 3, 4, 5, 9, 10, 11, 12, 30, 31, 32, 33, 34, 35, 36, 37, 38, 39, 40, 90, 91, 92]
@@ -119,10 +117,29 @@ def test_block_wise_features_equal_whole_trip_features(spark, block_seconds):
                      float(i % 2), float(i * 3 % 11), 120.0 - i))
     rows.append(("b", T0, 0.1, 135.0, 1.0, 5.0, 100.0))
     df = spark.createDataFrame(rows, "trip_id string, timestamp timestamp_ntz, VSC_GX0 double, SP1 double, LC double, VSC_YAW0 double, OTHLDIS double")
-    df = df.withColumn("TNS", F.lit(3.0))
+    return df.withColumn("TNS", F.lit(3.0)), len(seconds)
+
+
+@pytest.mark.parametrize("block_seconds", [3, 7, 60])
+def test_features_of_windows_equal_those_of_the_whole_trip(spark, block_seconds):
+    df, n = fast_and_slow_trips(spark)
+    ends = [("a", f"{a}-{b}", 0, a, b) for a in range(0, n, 3) for b in (a, min(a + 11, n - 1))] + [("b", "b", 1, 0, 0)]
+    windows = spark.createDataFrame(ends, "trip_id string, new_trip_id string, label int, start int, anchor int")
+    order = Window.partitionBy("trip_id").orderBy("timestamp")
+    whole = fx.driving_features(df).withColumn("pos", F.row_number().over(order) - 1)
+    expected = whole.join(windows, "trip_id").where("pos BETWEEN start AND anchor")
+    found = fx.window_features(df, windows, block_seconds=block_seconds).select(*expected.columns)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    plain = fx.window_features(df, windows, with_features=False, block_seconds=block_seconds)
+    assert sorted(map(str, plain.collect())) == sorted(map(str, expected.select(*plain.columns).collect()))
+
+
+@pytest.mark.parametrize("block_seconds", [3, 7, 60])
+def test_block_wise_features_equal_whole_trip_features(spark, block_seconds):
+    df, n = fast_and_slow_trips(spark)
     whole = fx.driving_features(df)
     blocks = fx.driving_features_in_blocks(df, block_seconds=block_seconds, position="pos").drop("pos")
     assert whole.exceptAll(blocks.select(*whole.columns)).count() == 0
     assert blocks.select(*whole.columns).exceptAll(whole).count() == 0
     pos = fx.driving_features_in_blocks(df, block_seconds=block_seconds, position="pos")
-    assert sorted(r["pos"] for r in pos.where("trip_id = 'a'").collect()) == list(range(len(seconds)))
+    assert sorted(r["pos"] for r in pos.where("trip_id = 'a'").collect()) == list(range(n))

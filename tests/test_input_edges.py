@@ -10,6 +10,7 @@ from roadlens.operators.attribution import load_tree_model
 from roadlens.operators.clean import trip_key
 from roadlens.operators.payload import check_requests
 from roadlens.plans import telemetry
+from roadlens.plans.requests import payload_features
 from roadlens.schema import TABLE_SCHEMAS
 from roadlens.streaming.payloads import stream_payload_features
 
@@ -67,3 +68,25 @@ def test_stream_computes_only_new_requests(spark, small_dir, out_dir):
     after = stream_payload_features(spark, out_dir)
     assert files < set(after.inputFiles())
     assert after.select("request_id").distinct().count() == 10
+
+
+def test_stream_follows_rewritten_and_removed_files(spark, small_dir, tmp_path):
+    requests = spark.read.parquet(f"{small_dir}/window_requests.parquet").orderBy("request_id").limit(30).toPandas()
+    folder = tmp_path / "window_requests.parquet"
+    folder.mkdir()
+
+    def same_as_batch():
+        found, batch = stream_payload_features(spark, str(tmp_path)), payload_features(spark, str(tmp_path))
+        assert sorted(map(str, found.collect())) == sorted(map(str, batch.select(*found.columns).collect()))
+        return set(found.inputFiles())
+
+    def write(name, rows):
+        rows.to_parquet(folder / name, index=False, coerce_timestamps="us")
+
+    write("a.parquet", requests[:10])
+    write("b.parquet", requests[10:20])
+    first = same_as_batch()
+    write("b.parquet", requests[15:30])
+    assert first < same_as_batch()
+    (folder / "b.parquet").unlink()
+    assert same_as_batch() == first

@@ -7,16 +7,13 @@ import pytest
 
 from roadlens.plans import evaluation, features, requests, telemetry, training
 
-# Jobs where Python runs inside tasks on purpose: the greedy spaced-anchor
-# choice per trip and the tree-attribution kernel.
-PYTHON_ALLOWED = {"negative_windows", "tree_attribution"}
-
 JOBS = {
     "base_series": telemetry.base_series,
     "resample": telemetry.resampled_with_gaps,
     "driving_features": features.driving_features,
     "pre_alarm_profile": telemetry.pre_alarm_profile,
     "labelled_windows": telemetry.labelled_windows,
+    "negative_windows": telemetry.negative_anchors,
     "sequence_training_set": training.sequence_training_set,
     "payload_features": requests.payload_features,
     "roc_curve": evaluation.roc_curve,
@@ -49,3 +46,9 @@ def test_features_partition_by_trip_block(spark, small_dir):
 def test_resample_is_a_hash_aggregate(spark, small_dir):
     plan = plan_text(telemetry.clean_series(telemetry.read_vdp_log(spark, small_dir)))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_features_are_computed_for_windows_alone(spark, small_dir):
+    plan = plan_text(telemetry.cut_windows(telemetry.window_plan(spark, small_dir)))
+    frames = [line for line in plan.splitlines() if "lag(OTHLDIS" in line and "windowspecdefinition" in line]
+    assert frames and all("windowspecdefinition(new_trip_id" in line for line in frames)

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadlens.operators import sampling, windows
-from roadlens.operators.windows import _greedy_anchors
 from roadlens.plans import telemetry
 
 
-def test_greedy_anchors_spacing_and_count():
-    for n in (61, 62, 93, 200, 1000):
-        picks = _greedy_anchors("trip_gen", n, 30)
-        assert all(31 <= p < n for p in picks)
-        assert all(abs(a - b) >= 32 for i, a in enumerate(picks) for b in picks[i + 1 :])
-        assert len(picks) <= max(0, (n - 31) // 31)
-    assert _greedy_anchors("x", 61, 30) == []
-    assert len(_greedy_anchors("x", 62, 30)) == 1
+def greedy_anchors(trip, n):
+    """The choice as its rule states it: one position after the other."""
+    accepted = []
+    for p in sorted(range(31, n), key=lambda p: hashlib.md5(f"{trip}:{p}".encode()).hexdigest()):
+        if len(accepted) < (n - 31) // 31 and all(abs(p - q) >= 32 for q in accepted):
+            accepted.append(p)
+    return accepted
+
+
+@pytest.mark.parametrize(("block", "rounds"), [(8192, 8), (400, 2), (130, 1)])
+def test_spaced_anchors_equal_the_choice_one_by_one(spark, block, rounds):
+    sizes = [(f"t{n}_gen", n) for n in (0, 1, 31, 61, 62, 63, 92, 93, 94, 95, 96, 127, 200, 700, 1023, 1100, 3000)]
+    found = windows.spaced_anchors(spark.createDataFrame(sizes, "trip_id string, n long"), block=block, rounds=rounds)
+    assert sorted(map(tuple, found.collect())) == sorted((t, p) for t, n in sizes for p in greedy_anchors(t, n))
 
 
 def test_negative_windows_keep_at_most_eight(spark):
