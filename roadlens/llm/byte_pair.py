@@ -195,6 +195,18 @@ class Vocabulary:
         return np.array([i for i in ids if i >= 0], "<u4").tobytes()
 
 
+def cut_at_spaces(text: str) -> list[str]:
+    """The text cut at single spaces before visible characters, and before line ends; no word reaches over a cut."""
+    if any(space in text for space in _UNUSUAL_SPACE):
+        return _space_before_word.split(text)
+    return text.replace("\n", " \n").split(" ")
+
+
+def split_words(piece: str) -> list[str]:
+    """The words of a piece of text, as the vocabulary's splitter cuts them."""
+    return _word.findall(piece)
+
+
 class TextEncoder:
     """Ids of whole texts from a function that encodes single words.
 
@@ -212,8 +224,6 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        if len(self.spaced) > CACHED_PIECES // 2:
-            self.spaced, self.older = {}, self.spaced
         sections: list[str] = []
         owner: list[tuple[int, bytes]] = []  # of each section: its text, and the added token before it
         for k, text in enumerate(texts):
@@ -231,12 +241,11 @@ class TextEncoder:
         return [b"".join(x) for x in out]
 
     def _sections(self, sections: list[str]) -> list[bytes]:
+        if len(self.spaced) > CACHED_PIECES // 2:
+            self.spaced, self.older = {}, self.spaced
         firsts, rests, missing = [], [], set()
         for text in sections:
-            if any(space in text for space in _UNUSUAL_SPACE):
-                first, *pieces = _space_before_word.split(text)
-            else:
-                first, *pieces = text.replace("\n", " \n").split(" ")
+            first, *pieces = cut_at_spaces(text)
             firsts.append(first)
             rests.append(pieces)
             missing |= set(pieces).difference(self.spaced)
@@ -253,7 +262,7 @@ class TextEncoder:
 
     def _pieces(self, pieces: list[str]) -> list[bytes]:
         # Letters alone, or after one space, are a single word; no piece has more spaces before a letter.
-        cut = {p: _word.findall(p) for p in pieces if not p.lstrip(" ").isalpha()}
+        cut = {p: split_words(p) for p in pieces if not p.lstrip(" ").isalpha()}
         distinct = list(set(pieces).difference(cut).union(*cut.values()))
         ids = dict(zip(distinct, self.merge([w.encode() for w in distinct])))
         ids |= {p: b"".join(map(ids.__getitem__, words)) for p, words in cut.items()}

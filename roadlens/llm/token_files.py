@@ -17,39 +17,87 @@ an id come first. Documents that share an id lie side by side.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from roadlens.llm.byte_pair import BLOCK_BYTES, TextEncoder, byte_letters, default_vocabulary
+from roadlens.llm.byte_pair import BLOCK_BYTES, LONGEST_CACHED, TextEncoder, byte_letters, cut_at_spaces, default_vocabulary, split_words
 from roadlens.llm.common import read_columns, slices, text_blocks, written
 from roadlens.store import fresh_output_folder
 
 LONGEST_CODE = 18
 BLOCK_IDS = 1_024
 END_ID = 0
+PACKED_AT_ONCE = 1 << 18
 DECODED_AT_ONCE = 1 << 20
+KNOWN_PIECES = 1_000_000
+REPEATED_WORDS = 1 << 15
 
 
-@lru_cache(maxsize=1)
-def _text_encoder(definition: str) -> TextEncoder:
-    """Encodes texts with the ``tokenizers`` library, each word once; kept by a worker between tasks."""
-    tokenizer = Tokenizer.from_str(definition)
-    letters = str.maketrans({chr(b): c for b, c in byte_letters().items()})
-    model = tokenizer.model
+class _KnownPieces(dict):
+    """Ids of pieces of text that follow a space, each made when it is first looked up."""
+
+    def __init__(self, make: Callable[[str], bytes], older: dict[str, bytes]) -> None:
+        super().__init__()
+        self.make, self.older = make, older
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.make(piece if piece[:1] == "\n" else " " + piece)
+        if len(piece) <= LONGEST_CACHED:
+            self[piece] = ids
+        return ids
+
+
+class WordEncoder(TextEncoder):
+    """Encodes texts with the ``tokenizers`` library, each word once.
+
+    The library takes single words about as fast as many, so unlike its base class
+    this one needs no list of a block's new words: a text costs one look-up for each of its pieces.
+    """
+
+    def __init__(self, definition: str) -> None:
+        tokenizer = Tokenizer.from_str(definition)
+        letters, tokenize = [c for _, c in sorted(byte_letters().items())], tokenizer.model.tokenize
 
-    def merge(words: list[bytes]) -> list[bytes]:
-        tokenize = model.tokenize
-        return [np.array([t.id for t in tokenize(w.decode("latin-1").translate(letters))], "<u4").tobytes() for w in words]
+        def word_ids(word: str) -> bytes:
+            shown = "".join(map(letters.__getitem__, word.encode()))
+            return array("I", [t.id for t in tokenize(shown)]).tobytes()
 
-    added = {t.content: np.uint32(i).tobytes() for i, t in tokenizer.get_added_tokens_decoder().items()}
-    return TextEncoder(merge, added)
+        repeated = lru_cache(maxsize=REPEATED_WORDS)(word_ids)
+
+        def piece_ids(piece: str) -> bytes:
+            if piece[0] == " " and piece[1:].isalpha():  # a single word
+                return word_ids(piece)
+            known = self.spaced
+            return b"".join([known[w[1:]] if w[0] == " " and w[1:].isalpha() and w != piece else repeated(w) for w in split_words(piece)])
+
+        super().__init__(list, {t.content: np.uint32(i).tobytes() for i, t in tokenizer.get_added_tokens_decoder().items()})
+        self.piece_ids, self.spaced = piece_ids, _KnownPieces(piece_ids, {})
+
+    def _sections(self, sections: list[str]) -> Iterator[bytes]:
+        if len(self.spaced) > KNOWN_PIECES // 2:
+            self.spaced.older = {}
+            self.spaced = _KnownPieces(self.piece_ids, self.spaced)
+        known = self.spaced.__getitem__
+        for text in sections:
+            first, *pieces = cut_at_spaces(text)
+            yield self.piece_ids(first) + b"".join(map(known, pieces)) if first else b"".join(map(known, pieces))
+
+
+@lru_cache(maxsize=1)
+def _text_encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that words stay known between them."""
+    return WordEncoder(definition)
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -99,18 +147,26 @@ class Code:
 
     def pack(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The code bits of ``ids``, and the bit at which each block begins."""
+        return self.pack_all(ids, np.array([len(ids)]))[0]
+
+    def pack_all(self, ids: np.ndarray, counts: np.ndarray) -> list[tuple[bytes, np.ndarray]]:
+        """:meth:`pack` for documents of ``counts`` ids each, none of them 0, whose ``ids`` lie side by side."""
         sizes = self.lengths[ids]
-        ends = np.cumsum(sizes)
-        at = ends - sizes
+        ends, last = np.cumsum(sizes), np.cumsum(counts)
+        bits = np.diff(ends[last - 1], prepend=0)
+        starts = np.concatenate([[0], np.cumsum(bits + 7 >> 3)])  # each document begins with a byte of its own
+        own = ends - sizes - np.repeat(ends[last - 1] - bits, counts)
+        at = own + np.repeat(starts[:-1] * 8, counts)
         # Each code within the 32 bits from its first byte on; codes that begin in the same byte add up.
         placed = self.codes[ids].astype(np.int64) << (32 - sizes - (at & 7))
         byte = at >> 3
         new = np.flatnonzero(np.diff(byte, prepend=-1))
         placed, byte = np.add.reduceat(placed, new), byte[new]
-        out = np.zeros(int(ends[-1] + 7 >> 3) + 4, np.uint8)
+        out = np.zeros(int(starts[-1]) + 4, np.uint8)
         for k in range(4):
             out[byte + k] += (placed >> (24 - 8 * k) & 255).astype(np.uint8)
-        return out[:-4].tobytes(), at[::BLOCK_IDS]
+        data, edges = out.tobytes(), starts.tolist()
+        return [(data[i:j], own[m - n : m : BLOCK_IDS]) for i, j, m, n in zip(edges, edges[1:], last.tolist(), counts.tolist())]
 
     def unpack(self, payloads: list[bytes], counts: np.ndarray, blocks: list[np.ndarray]) -> list[np.ndarray]:
         """The ids of each payload; all blocks advance together, one id at a time."""
@@ -158,8 +214,8 @@ def write(documents: DataFrame, folder: str, vocabulary: str, doc_id: str = "doc
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            for data in batch.column("ids"):
-                found = np.bincount(_from_planes(data.as_py()))
+            for part in slices(batch, pc.binary_length(batch.column("ids")).to_numpy(), 4 * PACKED_AT_ONCE):
+                found = np.bincount(np.concatenate([_from_planes(x) for x in part.column("ids").to_pylist()]))
                 if len(found) > len(total):
                     total, found = found, total
                 total[: len(found)] += found
@@ -182,9 +238,9 @@ def write(documents: DataFrame, folder: str, vocabulary: str, doc_id: str = "doc
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in (batch.slice(k, 256) for k in range(0, batch.num_rows, 256)):
+            for block in slices(batch, pc.binary_length(batch.column("ids")).to_numpy(), 4 * PACKED_AT_ONCE):
                 ids = [_from_planes(x) for x in block.column("ids").to_pylist()]
-                packed = [code.value.pack(x) for x in ids]
+                packed = code.value.pack_all(np.concatenate(ids), np.array([*map(len, ids)]))
                 file = [0 if x is None else int(np.searchsorted(edges, x, side="left")) for x in block.column("doc_id").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(file, pa.int32()), block.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array([b for _, b in packed], pa.list_(pa.int64())), pa.array([d for d, _ in packed], pa.binary())],
