@@ -142,8 +142,7 @@ def shared_term_corrections(paths: DataFrame) -> DataFrame:
             lang, a, b, value = tree_corrections(langs.indices.to_numpy().astype(np.int64), lengths, *nodes, batch.column("terms").to_numpy())
             yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang)), *map(pa.array, (a, b, value))], ["lang", "a", "b", "value"])
 
-    ordered = paths.repartitionByRange("lang", "path").sortWithinPartitions("lang", "path")
-    return ordered.mapInArrow(task, "lang string, a long, b long, value long")
+    return paths.sortWithinPartitions("lang", "path").mapInArrow(task, "lang string, a long, b long, value long")
 
 
 def _ranked(rows: DataFrame, most: int | None = None) -> DataFrame:
@@ -163,9 +162,9 @@ def divergence(
     plain = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((lang, "lang"), (source, "source"), (text, "text"))])
     # Both steps that follow find the rows of a term in one place.
     counted = term_counts(plain).repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
-    common = counted.groupBy("lang", "term").agg(F.sum("n").alias("in_lang"), F.sum("documents").alias("documents"))
-    common = common.where(F.col("documents") >= min_documents).drop("documents")
-    entries = written(counted.drop("documents").join(common, ["lang", "term"]), "source-terms")
+    common = counted.groupBy("lang", "term").agg(F.sum("n").alias("in_lang"), F.sum("documents").alias("lang_documents"))
+    # Both sides read the same columns of ``counted``, so that its shuffle is used twice.
+    entries = written(counted.join(common.where(F.col("lang_documents") >= min_documents), ["lang", "term"]), "source-terms")
 
     # One row per source and language.
     sizes = entries.groupBy("lang", "source").agg(F.sum("n").alias("n"))
@@ -185,7 +184,7 @@ def divergence(
 
     path = F.sort_array(F.collect_list(F.struct("number", "p", "absent")))
     paths = shares.groupBy("lang", "term").agg(path.alias("path")).groupBy("lang", "path").agg(F.count("*").alias("terms"))
-    both = shared_term_corrections(written(paths, "term-paths"))
+    both = shared_term_corrections(paths)
 
     others = groups.select("lang", F.col("number").alias("b"), F.col("absent").alias("b_absent"))
     neither = difference(F.col("absent"), F.col("b_absent"))
