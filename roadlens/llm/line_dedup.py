@@ -24,6 +24,8 @@ from roadlens.llm.common import ascii_lower, let, read_columns, written
 
 MIN_DOCUMENTS = 10
 BATCHES = 4
+# So many shared lines at most, of 8 bytes each, are sent to every executor.
+BROADCAST_LINES = 1_000_000
 WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -94,22 +96,24 @@ def without_common_lines(
     runs = LineRuns(min_documents)
     for batch in range(batches):
         runs.add(lines.where(F.pmod("version", F.lit(batches)) == batch))
-    dropped = (
-        lines.join(runs.common(), "line", "left_semi")
-        .groupBy("doc", "version")
-        .agg(F.collect_set("position").alias("_dropped_lines"))
-    )
-    joined = documents.join(dropped, key[0].eqNullSafe(dropped["doc"]) & (key[1] == dropped["version"]), "left")
-    gone = F.col("_dropped_lines")
+    common = written(runs.common(), "common-lines")
+    if common.count() <= BROADCAST_LINES:
+        common = F.broadcast(common)  # a line in very many documents then stays where it is
+    dropped = lines.join(common, "line", "left_semi").groupBy("doc", "version").agg(F.collect_set("position"))
+    dropped = dropped.toDF("dropped_doc", "dropped_version", "gone")
+    rows = documents.select(F.struct("*").alias("row"), key[0].alias("doc"), key[1].alias("version"))
+    joined = rows.join(dropped, F.col("doc").eqNullSafe(F.col("dropped_doc")) & (F.col("version") == F.col("dropped_version")), "left")
+    own_text = F.col("row").getField(text)
+    gone = F.col("gone")
 
     def rest(parts: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), gone)
         return F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")
 
-    columns = {c: F.col(f"`{c}`") for c in documents.columns}
-    columns[text] = F.when(gone.isNull(), F.col(text)).otherwise(let(_lines(F.col(text)), rest))
+    columns = {c: F.col("row").getField(c) for c in documents.columns}
+    columns[text] = F.when(gone.isNull(), own_text).otherwise(let(_lines(own_text), rest))
     if report:
-        columns[report] = F.struct(F.size(_lines(F.col(text))).cast("long").alias("n_lines"), F.coalesce(F.size(gone), F.lit(0)).cast("long").alias("n_dropped"))
+        columns[report] = F.struct(F.size(_lines(own_text)).cast("long").alias("n_lines"), F.coalesce(F.size(gone), F.lit(0)).cast("long").alias("n_dropped"))
     return joined.select(*[value.alias(name) for name, value in columns.items()])
 
 

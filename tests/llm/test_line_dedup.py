@@ -35,6 +35,16 @@ def test_common_lines_go(spark):
     assert max(r.n_lines.n_dropped for r in rows) >= 2
 
 
+def test_columns_named_like_the_operators_own_pass_through(spark, monkeypatch):
+    names = ["version", "doc", "line", "gone", "row", "position", "documents", "a.b"]
+    table = documents(spark, ["own\nshared", "shared", "shared"]).withColumns({n: F.lit(n) for n in names})
+    for most in (0, 10):
+        monkeypatch.setattr("roadlens.llm.line_dedup.BROADCAST_LINES", most)
+        rows = without_common_lines(table, min_documents=3).collect()
+        assert sorted(r.text for r in rows) == ["", "", "own"]
+        assert all(r[n] == n for r in rows for n in names)
+
+
 def test_levels_of_runs_count_like_one(spark):
     runs = LineRuns(min_documents=3, fanout=2)
     rows = spark.range(200).select(F.col("id").alias("doc"), F.lit(0).alias("version"), (F.col("id") % 90).alias("line"))
