@@ -266,6 +266,24 @@ def oof_evaluation(predictions: DataFrame, val_split: str = "val") -> DataFrame:
     )
 
 
+def holdout_evaluation(predictions: DataFrame, val_split: str = "val", test_split: str = "test") -> DataFrame:
+    """Each model on the test samples, at the threshold that its out-of-fold scores give.
+
+    A test sample's score is the mean over its rows of all folds, rounded to 6
+    decimals, and its label the largest. Without a threshold there are no metrics but ``roc_auc``.
+    """
+    group = ["model"]
+    thresholds = best_f1_threshold(predictions.where(F.col("split") == val_split), group).where("threshold IS NOT NULL")
+    samples = scored(predictions.where(F.col("split") == test_split)).groupBy("model", "sample_id").agg(
+        F.round(F.avg("score"), 6).alias("score"), F.max("y_true").alias("y_true")
+    )
+    judged = threshold_metrics(samples, thresholds, group).drop("n")
+    ranked = roc_auc(samples, group).withColumn("n", F.col("positives") + F.col("negatives"))
+    return ranked.join(judged, "model", "left").select(
+        "model", "threshold", "n", "positives", "accuracy", "precision", "recall", "f1", "mcc", "roc_auc"
+    )
+
+
 def oof_predictions(predictions: DataFrame, thresholds: DataFrame, val_split: str = "val") -> DataFrame:
     """Pooled out-of-fold rows with their predicted class at the model's threshold."""
     pooled = scored(predictions.where(F.col("split") == val_split))

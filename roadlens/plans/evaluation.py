@@ -65,6 +65,11 @@ def oof_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None =
     return summary
 
 
+def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model on the untouched test samples, at its out-of-fold threshold."""
+    return ev.holdout_evaluation(_predictions(spark, data_dir))
+
+
 def fold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class balance with precision, recall, F1, ROC AUC and MCC per group."""
     return ev.fold_report(_predictions(spark, data_dir))
@@ -76,6 +81,7 @@ __all__ = [
     "classification_report",
     "confusion_matrix",
     "fold_report",
+    "holdout_evaluation",
     "oof_evaluation",
     "roc_auc",
     "roc_curve",
