@@ -217,7 +217,7 @@ class TextEncoder:
     """
 
     def __init__(self, merge: Callable[[list[bytes]], list[bytes]], added: dict[str, bytes]) -> None:
-        self.merge, self.added = merge, added
+        self.merge, self.added, self.cached_pieces = merge, added, CACHED_PIECES
         self.spaced: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.added_pattern = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
@@ -241,7 +241,7 @@ class TextEncoder:
         return [b"".join(x) for x in out]
 
     def _sections(self, sections: list[str]) -> list[bytes]:
-        if len(self.spaced) > CACHED_PIECES // 2:
+        if len(self.spaced) > self.cached_pieces // 2:
             self.spaced, self.older = {}, self.spaced
         firsts, rests, missing = [], [], set()
         for text in sections:
@@ -286,14 +286,21 @@ def id_lists(ids: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<u4").astype(np.int32)))
 
 
-def encode(documents: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """``documents`` with a column ``ids`` in place of ``text``: the text's token ids."""
+def encode(
+    documents: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids", cached_pieces: int = CACHED_PIECES
+) -> DataFrame:
+    """``documents`` with a column ``ids`` in place of ``text``: the text's token ids.
+
+    Each worker keeps the ids of at most ``cached_pieces`` pieces of text, some 250 bytes each.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(_definition(vocabulary))
     rest = [c for c in documents.columns if c not in (text, ids)]
     rows = documents.select(*[F.col(f"`{c}`") for c in rest], F.col(text).cast("string").alias(ids))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what this worker's earlier tasks have left
         encoder = _text_encoder(shared.value)
+        encoder.cached_pieces = cached_pieces
         for batch in batches:
             for block in text_blocks(batch, ids, BLOCK_BYTES):
                 coded = id_lists(encoder.encode(block.column(ids).to_pylist()))
