@@ -15,6 +15,9 @@ from roadlens.llm import byte_pair, decontaminate, line_dedup, quality_model, si
 from roadlens.llm.common import read_columns, written
 from roadlens.sources.tables import table_path
 
+# Fewer than the encoder keeps by default, since workers still hold what earlier stages have loaded.
+CACHED_PIECES = 120_000
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model, learned from the labels, accepts."""
@@ -41,7 +44,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, with the ``text`` that they decode to."""
     vocabulary = byte_pair.default_vocabulary()
-    return byte_pair.decode(byte_pair.encode(docs, vocabulary), vocabulary)
+    return byte_pair.decode(byte_pair.encode(docs, vocabulary, cached_pieces=CACHED_PIECES), vocabulary)
 
 
 STAGES = [
