@@ -4,7 +4,7 @@ Each document is measured (words, symbols, repeated lines and passages) and
 held against simple rules. A host's share of documents that fail them says
 more about its other pages than one page does, but a small host's share is
 mostly chance. So each share is shrunk towards the mean of all hosts by a
-beta prior that is fitted to the spread of the hosts' shares, and hosts whose
+beta prior that is fitted to the spread of the hosts' shares beyond chance, and hosts whose
 shrunk share is too high lose all their documents.
 
 Defined results: null and empty texts have no words and fail. Documents
@@ -68,10 +68,12 @@ def host_verdicts(documents: DataFrame, max_failures: float = MAX_HOST_FAILURES)
     hosts = documents.where("host IS NOT NULL").groupBy("host").agg(F.count("*").alias("documents"), F.sum(F.col("failed").cast("long")).alias("failures"))
     hosts = written(hosts, "host-failures")
     share = F.col("failures") / F.col("documents")
-    mean, spread = hosts.agg(F.avg(share), F.var_pop(share)).first()
-    mean, spread = mean or 0.0, spread or 0.0
+    mean, spread, chance = hosts.agg(F.avg(share), F.var_pop(share), F.avg(1 / F.col("documents"))).first()
+    mean, variance = mean or 0.0, (mean or 0.0) * (1 - (mean or 0.0))
+    # Shares of few documents differ by chance alone; the prior describes what hosts differ by beyond that.
+    own_spread = (spread - variance * chance) / (1 - chance) if chance is not None and chance < 1 else 0.0
     # Moments of a beta distribution; its strength counts as that many documents of an average host.
-    strength = min(1000.0, max(1.0, mean * (1 - mean) / spread - 1)) if spread else 1000.0
+    strength = min(1000.0, max(1.0, variance / own_spread - 1)) if own_spread > 0 else 1000.0
     shrunk = (F.col("failures") + mean * strength) / (F.col("documents") + strength)
     return hosts.withColumn("failure_rate", shrunk).withColumn("rejected", F.col("failure_rate") > max_failures)
 

@@ -70,3 +70,28 @@ def test_certain_matches_do_not_loosen_the_generators(spark):
     texts = [*unnamed, *named, *(f"from a{i}@b.org" for i in range(400))]
     rows = personal_data.find(documents(spark, texts).withColumn("copy", F.col("text"))).collect()
     assert {r.copy for r in rows if any(s.kind == "secret" for s in r.spans)} == set(named)
+
+
+def verdicts(spark, hosts):
+    rows = [(host, i < failures) for host, (n, failures) in hosts.items() for i in range(n)]
+    return {r.host: r for r in host_rules.host_verdicts(spark.createDataFrame(rows, "host string, failed boolean")).collect()}
+
+
+def test_hosts_that_fail_by_chance_are_kept(spark):
+    # Three documents a host, each failing three times in ten: as many failures as chance gives.
+    chance = {f"h{i}": (3, f) for i, f in enumerate([0] * 343 + [1] * 441 + [2] * 189 + [3] * 27)}
+    found = verdicts(spark, chance)
+    assert not any(r.rejected for r in found.values())
+    assert all(abs(r.failure_rate - 0.3) < 0.01 for r in found.values())
+
+
+def test_bad_hosts_stand_out_from_chance(spark):
+    hosts = {f"good{i}": (200, 10) for i in range(30)} | {f"bad{i}": (200, 180) for i in range(10)} | {"one": (1, 1)}
+    found = verdicts(spark, hosts)
+    shares = [f / n for n, f in hosts.values()]
+    mean, chance = sum(shares) / len(shares), sum(1 / n for n, _ in hosts.values()) / len(hosts)
+    total = sum((s - mean) ** 2 for s in shares) / len(shares)
+    strength = max(1.0, mean * (1 - mean) * (1 - chance) / (total - mean * (1 - mean) * chance) - 1)
+    for host, (n, failures) in hosts.items():
+        assert abs(found[host].failure_rate - (failures + mean * strength) / (n + strength)) < 1e-9
+    assert {h for h, r in found.items() if r.rejected} - {"one"} == {f"bad{i}" for i in range(10)}
