@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
+from itertools import accumulate
 
 from odd_texts import documents, odd_texts
 from pyspark.sql import functions as F
@@ -95,3 +97,37 @@ def test_bad_hosts_stand_out_from_chance(spark):
     for host, (n, failures) in hosts.items():
         assert abs(found[host].failure_rate - (failures + mean * strength) / (n + strength)) < 1e-9
     assert {h for h, r in found.items() if r.rejected} - {"one"} == {f"bad{i}" for i in range(10)}
+
+
+def test_running_values(spark):
+    lists = [[], [5], [3, 0, 9, 2], [(i * 7919) % 101 for i in range(1000)]]
+    rows = spark.createDataFrame([(x,) for x in lists], "x array<int>")
+    sums = personal_data.running(F.col("x"), lambda a, b: a + b, block=4)
+    most = personal_data.running(F.col("x"), lambda a, b: F.greatest(a, b), block=4)
+    for r in rows.select("x", sums.alias("sums"), most.alias("most")).collect():
+        assert r.sums == list(accumulate(r.x))
+        assert r.most == list(accumulate(r.x, max))
+
+
+def test_unnamed_personal_data_is_found(spark):
+    # All names, numbers and keys are made up.
+    key = lambda i: f"AKIA{hashlib.md5(str(i).encode()).hexdigest()[:16].upper()}"
+    sha = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    named = [f"Phone: Smith, (212) 555-{i:04}" for i in range(60)] + [f"access key = {key(i)}" for i in range(60)]
+    named += [f"SSN 123-45-{i:04}" for i in range(60)] + [f"account no. 99{i:08}" for i in range(60)]
+    unnamed = [f"Write to J. Smith, (212) 555-{i:04}" for i in range(100, 140)] + [f"export X={key(i)}" for i in range(100, 140)]
+    clean = [f"commit {sha(i)}" for i in range(60)] + [f"see {sha(i)}" for i in range(60, 90)] + ["on 2024-01-31 at 12:30", "the-7-best-ways-to-cook-rice"]
+    rows = personal_data.find(documents(spark, [*named, *unnamed, *clean]).withColumn("copy", F.col("text"))).collect()
+    found = {r.copy for r in rows if r.spans}
+    assert found >= set(named)
+    assert len(found & set(unnamed)) >= 0.9 * len(unnamed)
+    assert not found & set(clean)
+
+
+def test_many_matches_in_one_text(spark):
+    numbers = [f"{i % 256}.{i % 251}.0.{i % 13}" for i in range(200_000)]
+    text = ",".join(numbers)
+    docs = spark.createDataFrame([(text,)], "text string").withColumn("spans", F.lit("own value"))
+    (row,) = personal_data.redact(docs).collect()
+    assert row.text == ",".join(["[ip]"] * len(numbers))
+    assert row.spans == "own value"
