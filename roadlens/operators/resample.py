@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.columns import epoch_micros, epoch_ntz, floor_to_bucket, nan_to_null
-from roadlens.schema import SIGNALS
+from roadlens.schema import ALARM_COLUMNS, SIGNALS
 
 FIRST_VALUE_SIGNALS = ("TNS",)
 
@@ -73,6 +73,37 @@ def resample(
     return df.groupBy(F.col(key), bucket.alias(time)).agg(*aggs)
 
 
+def second_states(df: DataFrame, by: tuple[str, ...] = (), key: str = "trip_id", time: str = "timestamp", width_ms: int = 1000) -> DataFrame:
+    """What :func:`resample` needs to know of the readings in each bucket, for each value of ``by``.
+
+    States of different readings can be merged later, so a log that arrives in parts is
+    resampled part by part. Averages are kept as sum and count.
+    """
+    aggs = []
+    for s in SIGNALS:
+        value = nan_to_null(s)
+        if s in FIRST_VALUE_SIGNALS:
+            at = first_value_key(time, value, width_ms)
+            aggs += [F.min_by(value, at).alias(s), F.min(at).alias(f"{s}_at")]
+        else:
+            aggs += [F.sum(value).alias(s), F.count(value).alias(f"{s}_n")]
+    for c in (c for c in ALARM_COLUMNS if c in df.columns):
+        aggs += [F.max(nan_to_null(c)).alias(c), F.sum(nan_to_null(c)).alias(f"{c}_count")]
+    return df.groupBy(*by, key, floor_to_bucket(time, width_ms).alias(time)).agg(*aggs)
+
+
+def merge_states(states: DataFrame, key: str = "trip_id", time: str = "timestamp") -> DataFrame:
+    """The rows that :func:`resample` gives for all readings behind ``states``."""
+    aggs = []
+    for s in SIGNALS:
+        first = s in FIRST_VALUE_SIGNALS
+        aggs.append((F.min_by(s, f"{s}_at") if first else F.try_divide(F.sum(s), F.sum(f"{s}_n"))).alias(s))
+    aggs += [F.max(c).alias(c) for c in ALARM_COLUMNS if c in states.columns]
+    if "PCSALM" in states.columns:
+        aggs.append(F.coalesce(F.sum("PCSALM_count"), F.lit(0.0)).alias("PCSALM_count"))
+    return states.groupBy(key, time).agg(*aggs)
+
+
 def fill_gaps(df: DataFrame, key: str = "trip_id", time: str = "timestamp", width_ms: int = 1000, chunk: int = 3600) -> DataFrame:
     """Add an all-null row for every empty bucket between a trip's first and last.
 

@@ -25,7 +25,7 @@ from roadlens.operators.clean import (
     trip_key,
 )
 from roadlens.operators.features import driving_features_in_blocks, window_features
-from roadlens.operators.resample import fill_gaps, resample
+from roadlens.operators.resample import fill_gaps, merge_states, resample, second_states
 from roadlens.operators.sampling import TooFewTripsError, balance_trips, stratified_split
 from roadlens.operators.samples import flatten_samples, one_hot_turn_signal, sequence_samples
 from roadlens.operators.windows import leakage_cut, negative_windows, positive_windows_by_time
@@ -42,7 +42,7 @@ from roadlens.schema import (
     TRAIN_SKIP_TIMES,
     WINDOW_SIZE,
 )
-from roadlens.sources.tables import read_pcs_log, read_vdp_log, table_path
+from roadlens.sources.tables import read_pcs_log, read_table, read_vdp_log, table_path
 
 SERIES_COLUMNS = ["trip_id", "timestamp", *SIGNALS]
 PCS_SERIES_COLUMNS = SERIES_COLUMNS + [*ALARM_COLUMNS, "PCSALM_count"]
@@ -96,20 +96,36 @@ def clean_series(raw: DataFrame, width_ms: int = 1000) -> DataFrame:
     return series.select(*[c for c in PCS_SERIES_COLUMNS if c in series.columns])
 
 
-def _series_stage(spark: SparkSession, data_dir: str, name: str, reader) -> DataFrame:
-    source = "vdp_log" if name == "base_series" else "pcs_log"
+def series_by_file(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """The clean series of a log, resampled file by file and then merged, so that a new file costs only its own readings."""
+    wanted = ["Hased_VIN", "TRIP_COUNT", "GPS_TimeStamp", *SIGNALS]
+    log = read_table(spark, data_dir, source)
+    alarms = [c for c in ALARM_COLUMNS if c in log.columns]
+
+    def states(readings: DataFrame) -> DataFrame:
+        timed = parse_timestamps(trip_key(readings.select("source_file", *wanted, *alarms)))
+        return second_states(timed, by=("source_file",))
+
+    merged = store.staged_by_file(f"{source}_seconds", [table_path(data_dir, source), versions_up_to("series")], log, states)
+    # Alarm columns that no file holds are no part of the series.
+    held = read_pcs_log(spark, data_dir).columns if alarms else []
+    series = drop_empty_rows(merge_states(merged.drop(*[c for c in alarms if c not in held])))
+    return series.select(*[c for c in PCS_SERIES_COLUMNS if c in series.columns])
+
+
+def _series_stage(spark: SparkSession, data_dir: str, name: str, source: str) -> DataFrame:
     fingerprint = store.input_fingerprint(spark, [table_path(data_dir, source)])
-    return store.staged(spark, name, [fingerprint, versions_up_to("series")], lambda: clean_series(reader(spark, data_dir)))
+    return store.staged(spark, name, [fingerprint, versions_up_to("series")], lambda: series_by_file(spark, data_dir, source))
 
 
 def base_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordinary-driving log as a clean 1 Hz series per trip (stored once)."""
-    return _series_stage(spark, data_dir, "base_series", read_vdp_log).select(*SERIES_COLUMNS)
+    return _series_stage(spark, data_dir, "base_series", "vdp_log").select(*SERIES_COLUMNS)
 
 
 def pcs_base_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alarm-capture log as a clean 1 Hz series per trip with alarm state (stored once)."""
-    return _series_stage(spark, data_dir, "pcs_base_series", read_pcs_log)
+    return _series_stage(spark, data_dir, "pcs_base_series", "pcs_log")
 
 
 def keyed_readings(spark: SparkSession, data_dir: str) -> DataFrame:

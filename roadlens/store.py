@@ -21,6 +21,7 @@ import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -147,6 +148,43 @@ def staged(
     return spark.read.parquet(done)
 
 
+def file_versions(rows: DataFrame) -> dict[str, str]:
+    """The files that hold ``rows`` of a table, and the version of each. No column is read for it."""
+    version = F.concat_ws("-", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
+    return dict(map(tuple, rows.select("_metadata.file_path", version).distinct().collect()))
+
+
+def staged_by_file(name: str, depends_on: list, rows: DataFrame, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``build(rows)``, computed once for each version of each file that holds ``rows``.
+
+    ``build`` gets rows with their file's path in ``source_file`` and keeps that column, never combining
+    rows of different files. A run computes and stores the results of new and rewritten files only;
+    results of versions that no longer exist are left out. A run counts once its list of files is complete,
+    and of two runs that stored the same file one is used.
+    """
+    spark = rows.sparkSession
+    root = f"{shared_folder(spark)}/roadlens-stages/{stage_key(name, depends_on)}"
+    current, run_of, record = file_versions(rows), {}, "path string, version string"
+    for run in list_folder(spark, root):
+        if path_exists(spark, f"{root}/{run}/files/_SUCCESS"):
+            run_of |= {tuple(r): run for r in spark.read.schema(record).parquet(f"{root}/{run}/files").collect()}
+    pending = [item for item in current.items() if item not in run_of]
+    named = rows.withColumn("source_file", F.col("_metadata.file_path"))
+    if pending or not current:
+        run = uuid.uuid4().hex
+        part = named if len(pending) == len(current) else named.where(F.col("_metadata.file_path").isin([path for path, _ in pending]))
+        build(part).withColumn("run", F.lit(run)).write.parquet(f"{root}/{run}/rows")
+        if not current:
+            return spark.read.parquet(f"{root}/{run}/rows").drop("run")
+        spark.createDataFrame(pending, record).coalesce(1).write.parquet(f"{root}/{run}/files")
+        run_of |= dict.fromkeys(pending, run)
+    wanted = [(run_of[item], item[0]) for item in current.items()]
+    results = spark.read.parquet(*[f"{root}/{run}/rows" for run in sorted({run for run, _ in wanted})])
+    if len(run_of) > len(current) or len({run for run, _ in wanted}) > 1:
+        results = results.join(spark.createDataFrame(wanted, "run string, source_file string"), ["run", "source_file"], "left_semi")
+    return results.drop("run")
+
+
 def fresh_output_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the shared folder for one run's output."""
     return f"{shared_folder(spark)}/roadlens-output/{name}/{uuid.uuid4().hex}"

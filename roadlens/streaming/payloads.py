@@ -84,12 +84,6 @@ def read_stream_output(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(output_dir).select(*FEATURE_COLUMNS)
 
 
-def _file_versions(requests: DataFrame) -> dict[str, str]:
-    """The files that hold ``requests``, and the version of each."""
-    version = F.concat_ws("-", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
-    return dict(map(tuple, requests.select("_metadata.file_path", version).distinct().collect()))
-
-
 def stream_payload_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the request stream over the table until it is drained; return its output.
 
@@ -100,7 +94,7 @@ def stream_payload_features(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, "window_requests")
     root = f"{store.shared_folder(spark)}/roadlens-streams/{store.stage_key('payload_stream', [source, FEATURES_VERSION])}"
     requests, record = read_window_requests(spark, data_dir), "path string, version string"
-    current, run_of = _file_versions(requests), {}
+    current, run_of = store.file_versions(requests), {}
     for folder in (f"{root}/{run}" for run in store.list_folder(spark, root)):
         if store.path_exists(spark, f"{folder}/files/_SUCCESS"):
             run_of |= {tuple(row): folder for row in spark.read.schema(record).parquet(f"{folder}/files").collect()}
