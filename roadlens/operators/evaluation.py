@@ -319,3 +319,38 @@ def fold_report(predictions: DataFrame, group=GROUP, threshold=0.5) -> DataFrame
     return out.select(
         *group, "negatives", "positives", "total", "positive_ratio", "precision", "recall", "f1", "roc_auc", "mcc"
     )
+
+
+def compare_models(predictions: DataFrame) -> DataFrame:
+    """For each pair of models, how their ROC AUC differs on the out-of-fold samples that both score.
+
+    A sample's place is the share of the other class that it is ranked rightly against, ties counting half.
+    A model's AUC is its positives' mean place, and the standard error of the difference follows
+    from how much the two models' places for the same sample differ.
+    """
+    known = predictions.where("split = 'val' AND score IS NOT NULL")
+    by_model = known.groupBy("sample_id", "model").agg(F.round(F.avg("score"), 6).alias("score"), F.max("y_true").alias("y_true"))
+    scores = F.sort_array(F.collect_list(F.struct("model", "score")))
+    samples = by_model.groupBy("sample_id").agg((F.max("y_true") == 1).cast("int").alias("y_true"), scores.alias("scores"))
+    side = lambda a, b, name, x: F.struct(a["model"].alias("model_a"), b["model"].alias("model_b"), F.lit(name).alias("side"), x["score"].alias("score"))
+    pairs = F.flatten(
+        F.transform(
+            "scores",
+            lambda a, i: F.flatten(F.transform(F.slice("scores", i + 2, F.size("scores")), lambda b: F.array(side(a, b, "a", a), side(a, b, "b", b)))),
+        )
+    )
+    pair, each = ["model_a", "model_b"], samples.select("sample_id", "y_true", F.inline(pairs))
+    counts = cumulative_counts(each, (*pair, "side"))
+    totals = counts.where("side = 'a'").groupBy(*pair).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
+    right = F.when(F.col("y_true") == 1, F.try_divide(F.col("negatives") - F.col("before_neg") - F.col("neg") / 2, F.col("negatives")))
+    place = right.otherwise(F.try_divide(F.col("before_pos") + F.col("pos") / 2, F.col("positives")))
+    placed = each.join(counts, [*pair, "side", "score"]).join(totals, pair).withColumn("place", place)
+    by_side = {name: F.max(F.when(F.col("side") == name, F.col("place"))).alias(name) for name in ("a", "b")}
+    both = placed.groupBy(*pair, "positives", "negatives", "sample_id", "y_true").agg(*by_side.values())
+    of_class = lambda label, value: F.when(F.col("y_true") == label, value)
+    spread = lambda label: F.var_samp(of_class(label, F.col("a") - F.col("b")))
+    found = both.groupBy(*pair, "positives", "negatives").agg(
+        F.avg(of_class(1, F.col("a"))).alias("auc_a"), F.avg(of_class(1, F.col("b"))).alias("auc_b"), spread(1).alias("_p"), spread(0).alias("_n")
+    )
+    error = F.sqrt(F.try_divide("_p", "positives") + F.try_divide("_n", "negatives"))
+    return found.select(*pair, "positives", "negatives", "auc_a", "auc_b", (F.col("auc_a") - F.col("auc_b")).alias("difference"), error.alias("se"))

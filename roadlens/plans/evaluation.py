@@ -75,6 +75,11 @@ def fold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.fold_report(_predictions(spark, data_dir))
 
 
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of two models ranks better on the same out-of-fold samples, and how sure that is."""
+    return ev.compare_models(_predictions(spark, data_dir))
+
+
 __all__ = [
     "best_f1_threshold",
     "binary_metrics",
@@ -82,6 +87,7 @@ __all__ = [
     "confusion_matrix",
     "fold_report",
     "holdout_evaluation",
+    "model_comparison",
     "oof_evaluation",
     "roc_auc",
     "roc_curve",

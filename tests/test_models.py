@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import numpy as np
@@ -126,3 +127,70 @@ def test_serving_skew(spark, small_dir):
         row, deviation = found.loc[name], flat[name].std(ddof=0)
         assert (row.trained_n, row.served_n) == (len(flat), len(served))
         assert row["shift"] == pytest.approx((served[:, i].mean() - flat[name].mean()) / (deviation or 1), abs=1e-9)
+
+
+def share_right(positives, negatives):
+    """ROC AUC by comparing every positive with every negative."""
+    if not positives or not negatives:
+        return None
+    return sum((p > n) + (p == n) / 2 for p in positives for n in negatives) / len(positives) / len(negatives)
+
+
+def test_model_comparison(spark):
+    draw, rows = random.Random(4), []
+    for i in range(60):
+        rows += [(m, f, "val", str(i), i % 3 // 2, draw.randrange(8) / 8) for m in "abc" for f in (0, 1) if (m, i % 5) != ("c", 0)]
+    rows += [("a", 0, "test", "0", 1, 0.1), ("a", 0, "val", "x", 1, None), ("alone", 0, "val", "y", 1, 0.5)]
+    table = spark.createDataFrame(rows, "model string, fold int, split string, sample_id string, y_true int, score double")
+    found = {(r.model_a, r.model_b): r for r in evaluation.compare_models(table).collect()}
+    assert set(found) == {("a", "b"), ("a", "c"), ("b", "c")}
+    means = {(m, str(i)): np.mean([r[5] for r in rows if r[0] == m and r[3] == str(i) and r[2] == "val"]) for m in "abc" for i in range(60) if (m, i % 5) != ("c", 0)}
+    for pair, row in found.items():
+        ids = [str(i) for i in range(60) if all((m, str(i)) in means for m in pair)]
+        classes = [[i for i in ids if int(i) % 3 // 2 == y] for y in (1, 0)]
+        score = lambda m, y: [means[m, i] for i in classes[1 - y]]
+        auc = [share_right(score(m, 1), score(m, 0)) for m in pair]
+        places = lambda m: ([share_right([p], score(m, 0)) for p in score(m, 1)], [share_right(score(m, 1), [n]) for n in score(m, 0)])
+        spread = [np.var(np.subtract(x, y), ddof=1) / len(x) for x, y in zip(places(pair[0]), places(pair[1]))]
+        assert (row.positives, row.negatives) == tuple(map(len, classes))
+        assert [row.auc_a, row.auc_b, row.difference, row.se] == pytest.approx([*auc, auc[0] - auc[1], sum(spread) ** 0.5])
+
+
+def test_leakage_by_cut(spark, small_dir):
+    found = models.leakage_by_cut(spark, small_dir).toPandas().set_index(["rows_cut", "feature"])
+    windows = telemetry.labelled_windows(spark, small_dir).toPandas().fillna(0).sort_values("timestamp")
+    assert len(found) == 12 * len(FLAT_FEATURES)
+    for cut in (0, 5, 11):
+        flat = [(w.label.max(), w.iloc[: len(w) - cut].tail(30)[list(FLAT_FEATURES)].astype(float).mean().round(6)) for _, w in windows.groupby("new_trip_id")]
+        for feature in FLAT_FEATURES:
+            positives, negatives = ([v[feature] for label, v in flat if label == y] for y in (1, 0))
+            row = found.loc[cut, feature]
+            assert (row.positives, row.negatives) == (len(positives), len(negatives))
+            assert row.roc_auc == pytest.approx(share_right(positives, negatives), abs=0.01)  # means may round apart
+
+
+def test_warnings_by_level(spark):
+    start, draw = dt.datetime(2025, 1, 1), random.Random(9)
+    at = lambda i: start + dt.timedelta(seconds=400 * i)  # over several blocks of hours
+    trips = {t: [draw.choice([0.1, 0.2, 0.5, 0.9]) if draw.random() < 0.3 else 0.0 for _ in range(150)] for t in "pqr"}
+    ordinary = spark.createDataFrame([(t, at(i), s) for t, x in trips.items() for i, s in enumerate(x)], "trip_id string, timestamp timestamp_ntz, score double")
+    scores = {"early": {5: 1.0, 8: 1.0}, "late": {35: 1.0}, "never": {}}
+    windows = [(w, at(i), i, 40, x.get(i, 0.0)) for w, x in scores.items() for i in range(41)]
+    before = spark.createDataFrame(windows, "new_trip_id string, timestamp timestamp_ntz, pos int, anchor int, score double")
+    found = {r.false_per_mille: r for r in models.warnings_by_level(ordinary, before).collect()}
+    every = [s for x in trips.values() for s in x]
+    for f, row in found.items():
+        level = min(s for s in every if sum(x > s for x in every) * 1000 <= f * len(every))
+        runs = sum(s > level and not (i and x[i - 1] > level) for x in trips.values() for i, s in enumerate(x))
+        assert (row.level, row.false_warnings, row.gen_rows) == (level, runs, len(every))
+        assert (row.alarms, row.warned, row.mean_lead) == (3, 1, 35 * 400)
+    assert sorted(found) == [1, 10, 100]
+    (none, *_) = models.warnings_by_level(ordinary.limit(0), before).collect()
+    assert (none.level, none.alarms, none.warned, none.mean_lead, none.false_warnings, none.gen_rows) == (None, 3, None, None, None, 0)
+
+
+def test_early_warning_counts_every_alarm(spark, small_dir):
+    found = models.early_warning(spark, small_dir).orderBy("false_per_mille").collect()
+    assert {r.alarms for r in found} == {telemetry.positive_anchors(spark, small_dir).count()}
+    assert {r.gen_rows for r in found} == {telemetry.base_series(spark, small_dir).count()}
+    assert [r.warned for r in found] == sorted(r.warned for r in found)
