@@ -51,6 +51,16 @@ def spread(requests: DataFrame) -> DataFrame:
     return requests
 
 
+def _computed_once(rows: DataFrame) -> DataFrame:
+    """``rows`` with every column computed before any later filter.
+
+    Spark moves a filter below the projection that makes its columns and puts their
+    expressions in place of the columns, so that each mention parses the text again.
+    It moves no filter below a generator's own columns.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 def _whole_object(body: str) -> Column:
     """The JSON object that ``body`` consists of; NULL if anything stands beside it.
 
@@ -65,8 +75,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
     """One row per request: its examples as lists of numbers, axes, sampling
     frequency and ``error``, the first problem found (NULL when valid).
 
-    The body is parsed once; the projections after it only read fields of
-    the parsed struct, so the JSON text is not scanned again.
+    The body is parsed once; what comes after it, filters included, only
+    reads the columns made here, so the JSON text is not scanned again.
     """
     doc = spread(requests).select("request_id", "route", "body", _whole_object("body").alias("_doc"))
     route, body, d = F.col("route"), F.col("body"), F.col("_doc")
@@ -76,7 +86,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
     )
     parsed = doc.select("request_id", "route", "body", "_doc", examples.alias("_examples"))
     ex, d = F.col("_examples"), F.col("_doc")
-    looks_like_object = F.regexp_like(body, F.lit(r"^\s*\{[\s\S]*\}\s*$"))
+    # Both ends on their own: one pattern over the whole body takes many times as long as parsing it.
+    looks_like_object = F.regexp_like(body, F.lit(r"^\s*\{")) & F.regexp_like(body, F.lit(r"\}\s*$"))
     all_missing = d["features"].isNull() & d["axes"].isNull() & d["params"].isNull() & d["implementation_version"].isNull()
     malformed = ex.isNull() | F.exists(ex, lambda e: e.isNull())
     error = (
@@ -92,7 +103,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
         .when(d["implementation_version"].isNull(), F.lit("missing implementation_version"))
         .when(is_run & d["draw_graphs"].isNull(), F.lit("missing draw_graphs"))
     )
-    return parsed.select(
+    checked = parsed.select(
         "request_id",
         "route",
         error.alias("error"),
@@ -100,6 +111,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
         d["axes"].alias("axes"),
         d["sampling_freq"].alias("sampling_freq"),
     )
+    return _computed_once(checked)
 
 
 def _error_rows(checked: DataFrame) -> DataFrame:
@@ -162,16 +174,17 @@ def example_rows(examples: DataFrame) -> DataFrame:
     """Well-shaped examples as rows: the payload signals (0.0 when the axis
     is absent), ``label`` (0.0 when absent) and the row time ``ts``.
 
-    Rows are built as one array of structs per example and then inlined, so
-    each output row carries only its own values, not its example's list.
+    Each axis is looked up once per example. Rows are built as one array of
+    structs per example and then inlined, so each output row carries only its
+    own values, not its example's list.
     """
-    ok = examples.where(F.col("error").isNull() & _shape_ok())
-    n = F.size("axes")
-    has_ts = F.array_contains("axes", "timestamp")
+    n, has_ts = F.col("_n"), F.col("_at_timestamp") > 0
+    places = {f"_at_{name}": F.array_position("axes", name).cast("int") for name in (*PAYLOAD_SIGNALS, "label", "timestamp")}
+    ok = examples.where(F.col("error").isNull() & _shape_ok()).withColumns({"_n": F.size("axes"), **places})
 
     def at(i: Column, name: str, default: Column) -> Column:
-        idx = F.array_position("axes", name)
-        return F.when(idx > 0, F.element_at("values", (i * n + idx).cast("int"))).otherwise(default)
+        idx = F.col(f"_at_{name}")
+        return F.when(idx > 0, F.element_at("values", i * n + idx)).otherwise(default)
 
     def row(i: Column) -> Column:
         return F.struct(

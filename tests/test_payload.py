@@ -133,6 +133,14 @@ def test_extreme_values_do_not_fail_the_job(spark):
     assert all(out[k]["error"] is not None for k in (2, 3, 4))
 
 
+def test_filters_do_not_parse_bodies_again(spark):
+    df = requests(spark, [("run", run_body(2)), ("run", "not json at all")])
+    for rows in (pl.payload_features(df), pl.parse_window_requests(df)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+        assert filters and not any("from_json" in line or "RLIKE" in line for line in filters)
+
+
 def test_strict_conform_names_missing_signals(spark):
     df = requests(spark, [("run", run_body(2, axes=("SP1", "VSC_YAW0")))])
     parsed = pl.parse_window_requests(df)
