@@ -17,9 +17,11 @@ an id come first. Documents that share an id lie side by side.
 
 from __future__ import annotations
 
+import string
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -67,18 +69,27 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str) -> None:
         tokenizer = Tokenizer.from_str(definition)
-        letters, tokenize = [c for _, c in sorted(byte_letters().items())], tokenizer.model.tokenize
+        letters, tokenize, id_of = byte_letters(), tokenizer.model.tokenize, attrgetter("id")
+        space = letters[ord(" ")]
 
         def word_ids(word: str) -> bytes:
-            shown = "".join(map(letters.__getitem__, word.encode()))
-            return array("I", [t.id for t in tokenize(shown)]).tobytes()
+            shown = word.encode().decode("latin-1").translate(letters)
+            return array("I", map(id_of, tokenize(shown))).tobytes()
+
+        def letters_ids(word: str) -> bytes:
+            """:func:`word_ids` for a space and letters; those of ASCII stand for themselves."""
+            return array("I", map(id_of, tokenize(space + word[1:]))).tobytes() if word.isascii() else word_ids(word)
 
         repeated = lru_cache(maxsize=REPEATED_WORDS)(word_ids)
 
         def piece_ids(piece: str) -> bytes:
-            if piece[0] == " " and piece[1:].isalpha():  # a single word
-                return word_ids(piece)
             known = self.spaced
+            if piece[0] == " ":
+                if piece[1:].isalpha():  # a single word
+                    return letters_ids(piece)
+                word = piece.rstrip(string.punctuation)
+                if word[1:].isalpha():  # a word and the marks after it, which are one word too
+                    return known[word[1:]] + repeated(piece[len(word) :])
             return b"".join([known[w[1:]] if w[0] == " " and w[1:].isalpha() and w != piece else repeated(w) for w in split_words(piece)])
 
         super().__init__(list, {t.content: np.uint32(i).tobytes() for i, t in tokenizer.get_added_tokens_decoder().items()})
@@ -204,28 +215,30 @@ def write(documents: DataFrame, folder: str, vocabulary: str, doc_id: str = "doc
         definition = spark.sparkContext.broadcast(f.read())
     end = np.uint32(end_id).tobytes()
 
+    names = ["doc_id", "ids", "used", "n"]
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _text_encoder(definition.value)
+        """The ids of each document, and at last one row with how often the task has used each id."""
+        encoder, total = _text_encoder(definition.value), np.zeros(1, np.int64)
         for batch in batches:
             for block in text_blocks(batch, "text", BLOCK_BYTES):
                 ids = [x + end for x in encoder.encode(block.column("text").to_pylist())]
-                yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(map(_planes, ids), pa.binary())], ["doc_id", "ids"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1, np.int64)
-        for batch in batches:
-            for part in slices(batch, pc.binary_length(batch.column("ids")).to_numpy(), 4 * PACKED_AT_ONCE):
-                found = np.bincount(np.concatenate([_from_planes(x) for x in part.column("ids").to_pylist()]))
+                found = np.bincount(np.frombuffer(b"".join(ids), "<u4"))
                 if len(found) > len(total):
                     total, found = found, total
                 total[: len(found)] += found
+                none = pa.nulls(len(ids), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(map(_planes, ids), pa.binary()), none, none], names)
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
+        counts = [pa.array([x], pa.list_(pa.int64())) for x in (used, total[used])]
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), *counts], names)
 
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    coded = written(rows.mapInArrow(encode, "doc_id long, ids binary"), "token-ids")
+    stored = written(rows.mapInArrow(encode, "doc_id long, ids binary, used array<long>, n array<long>"), "token-ids")
+    coded = stored.where("ids IS NOT NULL").select("doc_id", "ids")
     # The vocabulary bounds the number of rows.
-    counts = coded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    used = stored.where("used IS NOT NULL").select(F.inline(F.arrays_zip(F.col("used").alias("id"), "n")))
+    counts = used.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     found = np.zeros(max(counts["id"].to_pylist(), default=0) + 1, np.int64)
     found[counts["id"].to_numpy()] = counts["n"].to_numpy()
     lengths = code_lengths(found)

@@ -6,8 +6,9 @@ import numpy as np
 from odd_texts import documents, odd_texts
 from tokenizers import Tokenizer
 
+from roadlens.llm import token_files
 from roadlens.llm.byte_pair import default_vocabulary
-from roadlens.llm.token_files import BLOCK_IDS, Code, code_lengths, read, write
+from roadlens.llm.token_files import BLOCK_IDS, Code, WordEncoder, code_lengths, read, write
 
 
 def test_files_give_all_ids_back_in_order(spark, out_dir):
@@ -34,3 +35,13 @@ def test_limited_code_is_a_full_prefix_code():
 def test_empty_table(spark, out_dir):
     write(documents(spark).limit(0), f"{out_dir}/none", default_vocabulary())
     assert read(spark, f"{out_dir}/none").collect() == []
+
+
+def test_words_with_marks_need_no_pattern(monkeypatch):
+    split = []
+    monkeypatch.setattr(token_files, "split_words", lambda piece: split.append(piece))
+    with open(default_vocabulary(), encoding="utf-8") as f:
+        ids = WordEncoder(f.read()).encode([" plain, größer... words!"])[0]
+    library = Tokenizer.from_file(default_vocabulary())
+    assert np.frombuffer(ids, "<u4").tolist() == library.encode(" plain, größer... words!", add_special_tokens=False).ids
+    assert split == []
